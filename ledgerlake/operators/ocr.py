@@ -74,3 +74,31 @@ def ocr_empty_gate(docs: DataFrame) -> DataFrame:
     """Status 400 for documents without words (they skip extraction), else 200."""
     n = F.coalesce(F.size(word_blocks(F.col("blocks"))), F.lit(0)).cast("int")
     return docs.select("s3_key", n.alias("n_words"), F.when(n == 0, F.lit(400)).otherwise(F.lit(200)).alias("status"))
+
+
+def ocr_batch(documents, factory=None, policy=None, key: str = "key", content: str = "content"):
+    """Run a recognizer over a table of documents: one block response per document.
+
+    ``factory()`` returns ``recognizer(content_bytes) -> blocks`` and is called once per
+    task (default: :func:`ledgerlake.operators.recognizers.text_layer_recognizer`).
+    A document whose recognition fails after the retries keeps its row with null
+    ``blocks`` and the ``error``.
+    """
+    from ledgerlake.operators.models import RetryPolicy, run_model
+    from ledgerlake.operators.recognizers import BLOCKS, text_layer_recognizer
+
+    scored = run_model(
+        documents.select(key, content),
+        factory or text_layer_recognizer,
+        [content],
+        "blocks",
+        BLOCKS,
+        policy or RetryPolicy(),
+    )
+    return scored.select(
+        F.col(key).alias("s3_key"),
+        "blocks",
+        F.size(word_blocks(F.col("blocks"))).cast("int").alias("n_words"),
+        "attempts",
+        "error",
+    )

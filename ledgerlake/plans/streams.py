@@ -78,3 +78,28 @@ FROM document_writes WHERE document_id <> ''
 """
 
 SUMMARY_REFRESH_STREAM_SQL = CATEGORY_SPEND_REPORT_SQL
+
+
+def document_processing_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Process the notification stream into stored records; return every event's outcome."""
+    from ledgerlake.operators.processing import OUTCOME_COLUMNS
+    from ledgerlake.plans.documents import INTAKE_BUCKET
+    from ledgerlake.plans.processing import PROCESSING_CLOCK
+    from ledgerlake.streaming import document_processing
+
+    root = work_dir(spark, "streams/document_processing", source_dir)
+    out = posixpath.join(root, "out")
+    processor = document_processing.DocumentProcessing(
+        out,
+        read_table(spark, source_dir, "ocr_responses"),
+        read_table(spark, source_dir, "extractor_responses"),
+        read_table(spark, source_dir, "classifier_responses"),
+        read_table(spark, source_dir, "document_writes"),
+        INTAKE_BUCKET,
+        clock=lambda: PROCESSING_CLOCK,
+    )
+    query = document_processing.start_document_processing(
+        stream_table(spark, source_dir, "object_events"), processor, posixpath.join(root, "checkpoint")
+    )
+    query.awaitTermination()
+    return document_processing.processed_outcomes(spark, out).select(*OUTCOME_COLUMNS)
