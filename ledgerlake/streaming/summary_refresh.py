@@ -3,7 +3,8 @@
 The stream keeps, per category, the running line count and amount sum in its
 state (a handful of rows, however large the lake grows) and emits the complete
 summary after every micro-batch; ``foreachBatch`` replaces the served report with
-it.  A failing refresh is logged and skipped: the next micro-batch carries the
+it.  The batch is consumed before the write, so the running totals are committed
+whether or not serving succeeds.  A failing refresh is logged and skipped: the next micro-batch carries the
 complete summary again, so ingestion never stops for it.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,10 +32,17 @@ def start_summary_refresh(lines: DataFrame, summary_path: str, checkpoint: str,
     write = writer or report_write
 
     def refresh(summary: DataFrame, batch_id: int) -> None:
+        # Consume the batch first (one row per category) so the running totals are
+        # committed even when serving the summary fails.
+        summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write(summary, summary_path)
-        except Exception:
-            log.exception("summary refresh failed in micro-batch %s; the next batch retries", batch_id)
+            summary.count()
+            try:
+                write(summary, summary_path)
+            except Exception:
+                log.exception("summary refresh failed in micro-batch %s; the next batch retries", batch_id)
+        finally:
+            summary.unpersist()
 
     agg = category_summary(spend_amount(lines))
     stream = agg.writeStream.outputMode("complete").foreachBatch(refresh).option("checkpointLocation", checkpoint)
