@@ -7,8 +7,9 @@ import pytest
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if REPO not in sys.path:
     sys.path.insert(0, REPO)
-# Python workers import the package from the same checkout.
-os.environ["PYTHONPATH"] = REPO + os.pathsep + os.environ.get("PYTHONPATH", "")
+TESTS = os.path.dirname(os.path.abspath(__file__))
+# Python workers import the package (and the test helpers) from the same checkout.
+os.environ["PYTHONPATH"] = os.pathsep.join([REPO, TESTS, os.environ.get("PYTHONPATH", "")])
 
 
 @pytest.fixture(scope="session")
