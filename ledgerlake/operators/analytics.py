@@ -64,16 +64,17 @@ def spend_ranking(summary: DataFrame) -> DataFrame:
     return summary.select("category", "average_spend", F.row_number().over(order).alias("rank"))
 
 
-def dedup_lines(lines: DataFrame) -> DataFrame:
-    """Collapse lake lines equal in every column but the partition day.
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Lake lines equal in every column but the partition day, counted once, with their spend.
 
     Redelivered export batches repeat lines, sometimes in the next day's folder.
-    The entity map is compared through a key-sorted JSON text (maps have no
-    equality in Spark); the distinct runs as a partially aggregated shuffle.
+    The spend is computed first and the entity map is replaced by its key-sorted
+    JSON text (maps have no equality in Spark), so the distinct runs as a hash
+    aggregation over plain columns instead of sorting rows that carry maps.
     """
-    data_cols = [c for c in lines.columns if c not in LAKE_PARTITIONS]
-    keyed = lines.select(*[c for c in data_cols if c != "entities"], canonical_entities(F.col("entities")).alias("_entities_key"), "entities")
-    return keyed.dropDuplicates([c for c in data_cols if c != "entities"] + ["_entities_key"]).drop("_entities_key")
+    data_cols = [c for c in lines.columns if c not in LAKE_PARTITIONS and c != "entities"]
+    keyed = spend_amount(lines).select(*data_cols, canonical_entities(F.col("entities")).alias("_entities_key"), "total_amount_float")
+    return keyed.distinct().drop("_entities_key")
 
 
 def daily_category_summary(lines: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:

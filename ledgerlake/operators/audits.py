@@ -48,8 +48,8 @@ def lake_redelivery_audit(lines: DataFrame) -> DataFrame:
     """Documents with two or more lake lines: line count, partition days, and whether
     the lines are identical apart from their partition day.
 
-    Identity is tested with the smallest and largest line per document (as a
-    struct with a key-sorted entity text): equal extremes mean equal lines.
+    Identity is an exact distinct count of the line's columns (the entity map as
+    key-sorted JSON text), which Spark plans as hash aggregations.
     """
     line = F.struct(
         F.col("bucket"),
@@ -62,9 +62,8 @@ def lake_redelivery_audit(lines: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.count_distinct("year", "month", "day").alias("partitions"),
-            F.min(line).alias("_lo"),
-            F.max(line).alias("_hi"),
+            F.count_distinct(line).alias("_versions"),
         )
         .filter(F.col("lines") >= 2)
-        .select("document_id", "lines", "partitions", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
+        .select("document_id", "lines", "partitions", (F.col("_versions") == 1).alias("identical"))
     )

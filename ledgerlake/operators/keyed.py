@@ -55,12 +55,15 @@ def document_validate(writes: DataFrame, now: dt.datetime | Column | None = None
 def latest_per_key(writes: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The write with the highest ``seq`` per document id, all its columns kept.
 
-    ``max_by`` is a partial aggregate: a hot key reaches the shuffle as one row per
-    map task.
+    The highest ``seq`` per key comes from a hash aggregation over two narrow
+    columns (reduced in every map task, so a hot key reaches the shuffle as one
+    row per task); the full rows, entity maps included, are then picked by a
+    semi-join on ``seq``, which is unique, so they are shuffled once, evenly, and
+    never sorted or grouped by key.
     """
     columns = columns or [c for c in writes.columns if c != "document_id"]
-    latest = writes.groupBy("document_id").agg(F.max_by(F.struct(*columns), F.col("seq")).alias("_w"))
-    return latest.select("document_id", *[F.col("_w").getField(c).alias(c) for c in columns])
+    latest = writes.groupBy("document_id").agg(F.max("seq").alias("seq")).select("seq")
+    return writes.join(latest.hint("shuffle_hash"), "seq", "left_semi").select("document_id", *columns)
 
 
 def current_documents(writes: DataFrame) -> DataFrame:

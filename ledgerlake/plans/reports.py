@@ -55,8 +55,8 @@ def spend_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def category_spend_report_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category report counting redelivered copies of a lake line once."""
-    lines = analytics.dedup_lines(_lake(spark, source_dir))
-    return analytics.order_by_spend(analytics.category_summary(analytics.spend_amount(lines)))
+    lines = analytics.distinct_lines(_lake(spark, source_dir))
+    return analytics.order_by_spend(analytics.category_summary(lines))
 
 
 def daily_category_summary(
