@@ -135,3 +135,54 @@ def failed_extraction_daily(writes: DataFrame, fallback_key: str = "unknown") ->
         )
         .withColumn("unknown_share", F.col("unknown_writes") / F.col("writes"))
     )
+
+
+def vendor_name(lines: DataFrame) -> "F.Column":
+    """The vendor as written: all items of the company list joined by spaces, else the scalar."""
+    from ledgerlake.functions.entities import entity_text
+
+    name = entity_text(F.col("entities"), "company") if "entities" in lines.columns else F.lit("")
+    return F.when(name == "", F.lit(None)).otherwise(name)
+
+
+def vendor_spend_report(lines: DataFrame) -> DataFrame:
+    """Per category and vendor: receipts, total and average spend, and the vendor's rank
+    by total spend within its category (ties by vendor name, null last).
+
+    Lines are first reduced to one row per (category, vendor) by a partial
+    aggregation, so the ranking window only sees those rows: a hot vendor or a
+    large category never becomes one window partition of raw lines.
+    """
+    from pyspark.sql import Window
+
+    per_vendor = (
+        spend_amount(lines)
+        .withColumn("vendor", vendor_name(lines))
+        .groupBy("category", "vendor")
+        .agg(
+            F.count("document_id").alias("receipts"),
+            F.sum(F.col("total_amount_float").cast("double")).alias("total_spend"),
+            F.avg(F.col("total_amount_float").cast("double")).alias("average_spend"),
+        )
+    )
+    order = Window.partitionBy("category").orderBy(F.col("total_spend").desc(), F.col("vendor").asc_nulls_last())
+    return per_vendor.withColumn("rank", F.row_number().over(order))
+
+
+def monthly_category_trend(lines: DataFrame) -> DataFrame:
+    """Receipts and average spend per category and calendar month of ``processed_at`` (UTC)."""
+    from ledgerlake.functions.dates import parse_utc_text
+
+    stamped = spend_amount(lines).withColumn("_t", parse_utc_text(F.col("processed_at")))
+    return (
+        stamped.filter(F.col("_t").isNotNull())
+        .groupBy(
+            F.year(F.to_date(F.col("_t"))).alias("year"),
+            F.month(F.to_date(F.col("_t"))).alias("month"),
+            "category",
+        )
+        .agg(
+            F.count("document_id").alias("transaction_count"),
+            F.avg(F.col("total_amount_float").cast("double")).alias("average_spend"),
+        )
+    )

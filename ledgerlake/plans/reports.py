@@ -74,6 +74,16 @@ def categorizer_error_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.categorizer_error_rate(_lake(spark, source_dir))
 
 
+def vendor_spend_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend per category and vendor, with each vendor's rank in its category."""
+    return analytics.vendor_spend_report(_lake(spark, source_dir))
+
+
+def monthly_category_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receipts and average spend per category and month of processing."""
+    return analytics.monthly_category_trend(_lake(spark, source_dir))
+
+
 def export_day_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Change records per UTC arrival day by kind."""
     return analytics.export_day_counts(read_table(spark, source_dir, "change_records"))
@@ -147,3 +157,24 @@ SELECT CAST(processed_at AT TIME ZONE 'UTC' AS DATE) AS write_date, COUNT(*) AS
        COUNT(*) FILTER (WHERE document_id = 'unknown') / COUNT(*) AS unknown_share
 FROM document_writes WHERE processed_at IS NOT NULL GROUP BY 1
 """
+
+_VENDOR_SQL_EXPR = (
+    "CASE WHEN COALESCE(array_to_string(list_transform(entities['company'].L, lambda x: x.S), ' '), "
+    "entities['company'].S, '') = '' THEN NULL "
+    "ELSE COALESCE(array_to_string(list_transform(entities['company'].L, lambda x: x.S), ' '), entities['company'].S) END"
+)
+
+VENDOR_SPEND_REPORT_SQL = f"""
+SELECT category, vendor, receipts, total_spend, average_spend,
+       CAST(ROW_NUMBER() OVER (PARTITION BY category ORDER BY total_spend DESC, vendor ASC NULLS LAST) AS INTEGER) AS rank
+FROM (SELECT category, {_VENDOR_SQL_EXPR} AS vendor, COUNT(document_id) AS receipts,
+             SUM({SPEND_AMOUNT_SQL_EXPR}) AS total_spend, AVG({SPEND_AMOUNT_SQL_EXPR}) AS average_spend
+      FROM lake_records GROUP BY 1, 2)
+"""
+
+MONTHLY_CATEGORY_TREND_SQL = f"""
+SELECT CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month, category,
+       COUNT(document_id) AS transaction_count, AVG({SPEND_AMOUNT_SQL_EXPR}) AS average_spend
+FROM (SELECT *, TRY_CAST(processed_at AS TIMESTAMP) AS t FROM lake_records)
+WHERE t IS NOT NULL GROUP BY 1, 2, 3
+"""
