@@ -17,6 +17,11 @@ overwrite mode and reads only folders of earlier batches, so a replayed batch
 after a failure rewrites the same output: restarts neither repeat nor lose
 changes.  :func:`resolved_changes` is the current change table: per ``seq``, a
 correction to ``MODIFY`` wins.
+
+Every ``compact_every`` batches the ledger is compacted: that batch also writes a
+snapshot of every key's first write, and later batches read the latest snapshot
+plus the few ledgers after it, not the whole history of small folders.  Snapshot
+positions follow from the batch id alone, so a replay finds the same inputs.
 """
 
 from __future__ import annotations
@@ -35,21 +40,62 @@ from ledgerlake.streaming.common import apply_trigger, read_parquet_if_exists
 class ChangeCapture:
     """Per-batch processing of the write log; ``root`` holds ``changes/`` and ``keys/``."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, compact_every: int = 50):
         self.changes_path = posixpath.join(root, "changes")
         self.keys_path = posixpath.join(root, "keys")
+        self.snapshots_path = posixpath.join(root, "snapshots")
+        self.compact_every = compact_every
+
+    def _snapshot_through(self, batch_id: int) -> int | None:
+        """Id of the last snapshot written at or before ``batch_id`` (every K-th batch ends one)."""
+        last = ((batch_id + 1) // self.compact_every) * self.compact_every - 1
+        return last if last >= 0 else None
+
+    def _ledger(self, spark: SparkSession, through: int, snap: int | None) -> DataFrame | None:
+        """First-write entries known after batch ``through``: snapshot ``snap`` plus the
+        ledgers written after it, up to ``through``."""
+        lower = -1 if snap is None else snap
+        parts = []
+        ledger = read_parquet_if_exists(spark, self.keys_path)
+        if ledger is not None:
+            parts.append(ledger.filter((F.col("batch_id") > lower) & (F.col("batch_id") <= through)).drop("batch_id"))
+        if snap is not None:
+            parts.append(spark.read.parquet(posixpath.join(self.snapshots_path, f"batch_id={snap}")))
+        if not parts:
+            return None
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    def _ledger_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """First write per key as known before ``batch_id``."""
+        if batch_id <= 0:
+            return None
+        return self._ledger(spark, batch_id - 1, self._snapshot_through(batch_id - 1))
 
     def _earlier_firsts(self, spark: SparkSession, batch_id: int, keys: DataFrame) -> DataFrame | None:
-        ledger = read_parquet_if_exists(spark, self.keys_path)
+        ledger = self._ledger_before(spark, batch_id)
         if ledger is None:
             return None
         return (
-            ledger.filter(F.col("batch_id") < batch_id)
-            .join(keys, "document_id", "left_semi")
+            ledger.join(keys, "document_id", "left_semi")
             .groupBy("document_id")
             .agg(F.min_by(F.struct("seq", "category"), F.col("seq")).alias("p"))
         )
 
+    def _compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Write the snapshot ending at ``batch_id``: every key's first write so far."""
+        ledger = self._ledger(spark, batch_id, self._snapshot_through(batch_id - 1))
+        target = posixpath.join(self.snapshots_path, f"batch_id={batch_id}")
+        if ledger is None:
+            spark.createDataFrame([], "document_id string, seq bigint, category string").write.mode("overwrite").parquet(target)
+            return
+        snapshot = ledger.groupBy("document_id").agg(F.min_by(F.struct("seq", "category"), F.col("seq")).alias("p"))
+        snapshot.select("document_id", F.col("p.seq").alias("seq"), F.col("p.category").alias("category")).write.mode(
+            "overwrite"
+        ).parquet(target)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         writes = valid_writes(batch).select("seq", "document_id", "category").dropDuplicates(["seq"])
@@ -83,11 +129,15 @@ class ChangeCapture:
             joined.unpersist()
         finally:
             writes.unpersist()
+        if (batch_id + 1) % self.compact_every == 0:
+            self._compact(spark, batch_id)
 
 
-def start_change_capture(writes: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_change_capture(
+    writes: DataFrame, root: str, checkpoint: str, trigger: dict | None = None, compact_every: int = 50
+) -> StreamingQuery:
     """Start change capture over a streaming DataFrame of document writes."""
-    capture = ChangeCapture(root)
+    capture = ChangeCapture(root, compact_every)
     writer = writes.writeStream.foreachBatch(capture.process).option("checkpointLocation", checkpoint)
     return apply_trigger(writer, trigger).start()
 

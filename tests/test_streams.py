@@ -46,6 +46,17 @@ def test_capture_stream_equals_batch(spark, scratch):
     assert len(inserts) == len({r[1] for r in got})
 
 
+def test_compacted_ledger_gives_same_changes(spark, scratch):
+    rows = writes(90, seed=9)
+    capture = change_capture.ChangeCapture(posixpath.join(scratch, "out"), compact_every=2)
+    for b in range(6):
+        capture.process(spark.createDataFrame(rows[b * 15 : (b + 1) * 15], DOCUMENT_WRITE), b)
+    capture.process(spark.createDataFrame(rows[75:90], DOCUMENT_WRITE), 5)  # a replay of the last batch
+    got = sorted(tuple(r) for r in change_capture.resolved_changes(spark, posixpath.join(scratch, "out")).collect())
+    want = sorted(tuple(r) for r in keyed.change_feed(spark.createDataFrame(rows, DOCUMENT_WRITE)).collect())
+    assert got == want
+
+
 def test_replayed_batch_does_not_repeat(spark, scratch):
     rows = writes(40, seed=5)
     batch = spark.createDataFrame(rows, DOCUMENT_WRITE)
