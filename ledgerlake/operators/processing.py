@@ -1,7 +1,7 @@
 """Upload to stored record: the whole per-document flow as one DataFrame plan.
 
 Admitted storage notifications are joined with their text-detection response,
-assembled into token documents, extracted, categorised, validated and judged;
+assembled into token documents, extracted, categorised, validated and assessed;
 accepted documents become keyed writes with fresh sequence numbers.  Every
 per-document step is a narrow expression or a join on the unique object key, so
 documents never wait for each other and one failure never affects another.

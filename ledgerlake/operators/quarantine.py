@@ -47,7 +47,7 @@ def rejection_reason(response: Column, status_code: Column | None = None, error:
     return reason
 
 
-def judge(results: DataFrame, response: str = "response", status_code: str | None = "status_code", error: str | None = None) -> DataFrame:
+def assess(results: DataFrame, response: str = "response", status_code: str | None = "status_code", error: str | None = None) -> DataFrame:
     """Add ``accepted`` and ``reason``."""
     reason = rejection_reason(
         F.col(response),
@@ -57,12 +57,12 @@ def judge(results: DataFrame, response: str = "response", status_code: str | Non
     return results.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
 
 
-def write_outcomes(judged: DataFrame, path: str) -> tuple[str, str]:
+def write_outcomes(assessed: DataFrame, path: str) -> tuple[str, str]:
     """Write accepted and rejected rows in one job; returns the (accepted, quarantine) folders."""
-    judged.write.mode("overwrite").partitionBy("accepted").parquet(path)
+    assessed.write.mode("overwrite").partitionBy("accepted").parquet(path)
     return posixpath.join(path, "accepted=true"), posixpath.join(path, "accepted=false")
 
 
 def read_outcomes(spark: SparkSession, path: str) -> DataFrame:
-    """All judged rows back, with ``accepted`` from the folder names (read as text, so cast)."""
+    """All assessed rows back, with ``accepted`` from the folder names (read as text, so cast)."""
     return spark.read.parquet(path).withColumn("accepted", F.col("accepted").cast("boolean"))

@@ -68,9 +68,9 @@ def document_processing_batch(spark: SparkSession, source_dir: str) -> DataFrame
 
 def failure_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accept or quarantine every extractor result; the rejected ones form the quarantine table."""
-    judged = quarantine.judge(read_table(spark, source_dir, "extractor_responses"))
+    assessed = quarantine.assess(read_table(spark, source_dir, "extractor_responses"))
     path = work_dir(spark, "processing/extractor_outcomes", source_dir)
-    quarantine.write_outcomes(judged, path)
+    quarantine.write_outcomes(assessed, path)
     return quarantine.read_outcomes(spark, path).select("s3_key", "accepted", "reason")
 
 
@@ -80,7 +80,7 @@ def entity_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payload_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Judge every bulk upload body, store accepted ones as objects, return the ingest log."""
+    """Check every bulk upload body, store accepted ones as objects, return the ingest log."""
     root = work_dir(spark, "ingest/payloads", source_dir)
     log_path = posixpath.join(root, "log")
     uploads.payload_ingest(read_table(spark, source_dir, "upload_payloads")).write.mode("overwrite").parquet(log_path)

@@ -56,7 +56,7 @@ def work_dir(spark: SparkSession, job: str, source: str | None = None, fresh: bo
 
     ``source`` (the input folder) is folded into the name so that runs over
     different inputs never share state; ``fresh`` adds a unique suffix for jobs
-    whose contract is "append to an empty target".
+    that must append to an empty target.
     """
     parts = [checkpoint_root(spark).rstrip("/"), "ledgerlake", job]
     if source is not None:

@@ -1,4 +1,4 @@
-"""Reference MurmurHash3 (x86, 32-bit) in plain Python, for checking hashed features."""
+"""MurmurHash3 (x86, 32-bit) written out in plain Python, for checking hashed features."""
 
 
 def murmur3_32(data: bytes, seed: int) -> int:

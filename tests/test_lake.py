@@ -52,6 +52,7 @@ def test_empty_input_writes_nothing(spark, scratch):
 def test_scan_skips_malformed_lines_and_reads_both_time_forms(spark, scratch):
     folder = posixpath.join(scratch, "lake", "year=2025", "month=3", "day=7")
     os.makedirs(folder)
+    # Made-up lake lines; the second is deliberately cut off.
     with open(posixpath.join(folder, "part.json"), "w") as out:
         out.write('{"document_id": "a", "category": "Meals", "processed_at": "2025-03-07T01:02:03.123456"}\n')
         out.write('{"document_id": "b", "category": \n')

@@ -39,8 +39,8 @@ def token_docs(spark):
 
 def test_model_extract_retries_and_quarantines(spark, scratch):
     out = extraction.model_extract(token_docs(spark), flaky_models.failing_twice, FAST)
-    judged = quarantine.judge(out, status_code="status", error="error")
-    accepted, rejected = quarantine.write_outcomes(judged, posixpath.join(scratch, "outcomes"))
+    assessed = quarantine.assess(out, status_code="status", error="error")
+    accepted, rejected = quarantine.write_outcomes(assessed, posixpath.join(scratch, "outcomes"))
     back = {r.s3_key: r for r in quarantine.read_outcomes(spark, posixpath.join(scratch, "outcomes")).collect()}
     assert back["k1"].accepted and back["k1"].attempts == 3 and back["k1"].entities["company"].L[0].S == "ACME"
     assert not back["k2"].accepted and back["k2"].attempts == 7 and "model unavailable" in back["k2"].reason
@@ -50,6 +50,7 @@ def test_model_extract_retries_and_quarantines(spark, scratch):
 
 
 def test_quarantine_reasons(spark):
+    # Made-up extractor results, including a deliberately broken reply.
     rows = [
         ("a", 200, '{"company": ["A"]}'),
         ("b", 200, None),
@@ -61,7 +62,7 @@ def test_quarantine_reasons(spark):
         ("h", None, '{"company": ["H"]}'),
     ]
     df = spark.createDataFrame(rows, "s3_key string, status_code int, response string")
-    got = {r.s3_key: (r.accepted, r.reason) for r in quarantine.judge(df).collect()}
+    got = {r.s3_key: (r.accepted, r.reason) for r in quarantine.assess(df).collect()}
     assert got["a"] == (True, None) and got["f"] == (True, None)
     assert got["b"] == (False, "missing reply")
     assert got["c"] == (False, "invalid JSON")

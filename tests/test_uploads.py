@@ -62,6 +62,7 @@ def test_payload_rules_and_round_trip(spark, scratch):
     body = bytes(range(256)) * 3
     good = base64.b64encode(body).decode()
     wrapped = "\r\n".join(good[i : i + 76] for i in range(0, len(good), 76))
+    # Made-up bodies: valid base64, wrapped, unpadded, and deliberately corrupted ones.
     rows = [
         ("r1", good),
         ("r2", wrapped),
