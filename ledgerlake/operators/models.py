@@ -12,6 +12,7 @@ so the model runs once per document.
 
 from __future__ import annotations
 
+import sys
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -20,6 +21,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
+def ship_with_tasks(*module_names: str) -> None:
+    """Send the code of these modules to Python workers inside the task closures.
+
+    Executors normally import the installed package; pickling these small modules
+    by value also lets the model stages run where the package is not installed.
+    """
+    from pyspark import cloudpickle
+
+    for name in module_names:
+        module = sys.modules.get(name)
+        if module is not None and name.split(".")[0] == __name__.split(".")[0]:
+            cloudpickle.register_pickle_by_value(module)
+
+
 @dataclass(frozen=True)
 class RetryPolicy:
     """Retries after the first attempt, first wait in seconds, growth factor of the wait."""
@@ -70,6 +85,8 @@ def run_model(
         ]
     )
 
+    ship_with_tasks(__name__, getattr(factory, "__module__", ""), type(factory).__module__)
+
     def score(batches):
         import pandas as pd
 

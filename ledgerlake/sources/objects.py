@@ -22,6 +22,10 @@ def write_objects(docs: DataFrame, root: str, key: str = "object_key", content:
     Run an action on the result (for example write it as a manifest) to store the objects.
     """
 
+    from ledgerlake.operators.models import ship_with_tasks
+
+    ship_with_tasks(__name__)
+
     def store(batches):
         import pandas as pd
         import pyarrow.fs as pafs
