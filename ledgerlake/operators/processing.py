@@ -66,15 +66,22 @@ def process_documents(
     labels = classifier_replies.select(
         F.col("document_id").alias("_ckey"), response_label(F.col("response")).alias("_label"), F.lit(True).alias("_has_label")
     )
+    _, resolved = resolve_entities(F.col("_xresponse"))
+    v = J.parse(F.col("_xresponse"))
+    replies = replies.select(
+        "*",
+        resolved.alias("_entities"),
+        F.try_variant_get(v, "$.s3_key", "string").alias("_reply_id"),
+        F.try_variant_get(v, "$.s3_bucket", "string").alias("_reply_bucket"),
+    )
     docs = (
         admitted.join(tokens, admitted.key == tokens.s3_key, "left")
         .join(replies, F.col("key") == F.col("_xkey"), "left")
         .join(labels, F.col("key") == F.col("_ckey"), "left")
     )
-    _, entities = resolve_entities(F.col("_xresponse"))
-    v = J.parse(F.col("_xresponse"))
-    reply_id = F.try_variant_get(v, "$.s3_key", "string")
-    reply_bucket = F.try_variant_get(v, "$.s3_bucket", "string")
+    entities = F.col("_entities")
+    reply_id = F.col("_reply_id")
+    reply_bucket = F.col("_reply_bucket")
     words = F.coalesce(F.col("n_words"), F.lit(0))
     extraction_failed = rejection_reason(F.col("_xresponse"), F.col("_xstatus"))
     reason = (

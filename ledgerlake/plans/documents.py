@@ -60,9 +60,8 @@ def classifier_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classifier input text of each extractor reply."""
     from pyspark.sql import functions as F
 
-    replies = read_table(spark, source_dir, "extractor_responses")
-    _, ents = entities.resolve_entities(F.col("response"))
-    return replies.select("s3_key", entities.classifier_text(ents).alias("text"))
+    resolved = entities.entities_resolve(read_table(spark, source_dir, "extractor_responses"))
+    return resolved.select("s3_key", entities.classifier_text(F.col("entities")).alias("text"))
 
 
 def response_labels(spark: SparkSession, source_dir: str) -> DataFrame:
