@@ -14,6 +14,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: Version of the layout of job outputs and stream checkpoints under the work
+#: folder; raised whenever a job's stored output changes shape, so a new release
+#: never resumes from state written in an older layout.
+OUTPUT_LAYOUT = 2
+
 #: Settings every job benefits from: adaptive execution (coalescing, skew-join
 #: splitting), UTC as the session clock, Arrow for the few Python stages.
 RECOMMENDED_CONF = {
@@ -58,7 +63,7 @@ def work_dir(spark: SparkSession, job: str, source: str | None = None, fresh: bo
     different inputs never share state; ``fresh`` adds a unique suffix for jobs
     that must append to an empty target.
     """
-    parts = [checkpoint_root(spark).rstrip("/"), "ledgerlake", job]
+    parts = [checkpoint_root(spark).rstrip("/"), "ledgerlake", f"layout-{OUTPUT_LAYOUT}", job]
     if source is not None:
         parts.append(hashlib.sha1(source.encode("utf-8")).hexdigest()[:12])
     if fresh:
