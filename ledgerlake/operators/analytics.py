@@ -53,6 +53,11 @@ def order_by_spend(summary: DataFrame) -> DataFrame:
     return summary.orderBy(F.col("average_spend").desc(), F.col("category").asc_nulls_first())
 
 
+def result_preview(df: DataFrame, n: int = 20, order: list | None = None) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a top-n report); unordered when no order is given."""
+    return (df.orderBy(*order) if order else df).limit(n)
+
+
 def spend_ranking(summary: DataFrame) -> DataFrame:
     """Rank categories 1..n by average spend (the bar chart's series).
 

@@ -71,6 +71,16 @@ def current_documents(writes: DataFrame) -> DataFrame:
     return latest_per_key(valid_writes(writes)).select(*WRITE_COLUMNS)
 
 
+def document_upsert(current: DataFrame, writes: DataFrame) -> DataFrame:
+    """Apply new writes to a current table: per key, the row with the highest ``seq`` wins whole.
+
+    ``current`` is a previous result of :func:`current_documents` (it carries ``seq``),
+    so applying a batch costs one pass over the current table and the batch.
+    Write the result to a new location; never overwrite the table being read.
+    """
+    return current_documents(current.select(*WRITE_COLUMNS).unionByName(writes.select(*WRITE_COLUMNS)))
+
+
 def documents_as_of(writes: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The keyed table as it stood at ``as_of``: latest counted write per id.
 

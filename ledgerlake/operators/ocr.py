@@ -70,6 +70,31 @@ def ocr_assemble(responses: DataFrame) -> DataFrame:
     )
 
 
+def assemble_words(words: DataFrame, responses: DataFrame | None = None) -> DataFrame:
+    """Token documents from the long form (one row per word with ``pos`` and ``bbox``).
+
+    Words are grouped per response and put back in ``pos`` order; a group is one
+    document's words, bounded by the size of a page.  With ``responses`` given,
+    documents without words keep a row with empty lists.
+    """
+    grouped = words.groupBy("s3_key").agg(
+        F.array_sort(F.collect_list(F.struct("pos", "word", "bbox"))).alias("_w")
+    )
+    docs = grouped.select(
+        "s3_key",
+        F.transform("_w", lambda w: w.getField("word")).alias("words"),
+        F.transform("_w", lambda w: w.getField("bbox")).alias("bboxes"),
+    )
+    if responses is not None:
+        docs = responses.select("s3_key", "s3_bucket").join(docs, "s3_key", "left").select(
+            "s3_key",
+            "s3_bucket",
+            F.coalesce("words", F.array().cast("array<string>")).alias("words"),
+            F.coalesce("bboxes", F.array().cast("array<array<int>>")).alias("bboxes"),
+        )
+    return docs.withColumn("n_words", F.size("words").cast("int"))
+
+
 def ocr_empty_gate(docs: DataFrame) -> DataFrame:
     """Status 400 for documents without words (they skip extraction), else 200."""
     n = F.coalesce(F.size(word_blocks(F.col("blocks"))), F.lit(0)).cast("int")

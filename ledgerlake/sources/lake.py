@@ -73,24 +73,29 @@ def lake_scan(
     return df
 
 
-def lake_write(records: DataFrame, path: str, now: dt.datetime | None = None) -> bool:
+def lake_write(records: DataFrame, path: str, now: dt.datetime | None = None) -> int:
     """Append ``records`` to the lake under the UTC day of ``now`` (default: the current time).
 
-    Returns whether anything was written; an empty input writes no file at all.
+    Returns the number of lines written, counted while writing (no extra pass);
+    an empty input writes no file at all and returns 0.
     """
+    from pyspark.sql import Observation
+
     if now is None:
         now = dt.datetime.now(dt.timezone.utc)
     elif now.tzinfo is not None:
         now = now.astimezone(dt.timezone.utc)
     data = records.drop(*[c for c in LAKE_PARTITIONS if c in records.columns])
     if data.isEmpty():
-        return False
+        return 0
+    saved = Observation("lake_write")
     (
-        data.withColumn("year", F.lit(now.year))
+        data.observe(saved, F.count(F.lit(1)).alias("lines"))
+        .withColumn("year", F.lit(now.year))
         .withColumn("month", F.lit(now.month))
         .withColumn("day", F.lit(now.day))
         .write.mode("append")
         .partitionBy(*LAKE_PARTITIONS)
         .json(path)
     )
-    return True
+    return int(saved.get["lines"])

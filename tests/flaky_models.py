@@ -36,3 +36,15 @@ def echo_recognizer():
 
 def as_json(obj):
     return json.dumps(obj)
+
+
+def keyword_classifier():
+    """Labels a text by a keyword; raises for texts containing FAIL."""
+
+    def classify(text):
+        if "FAIL" in text:
+            raise RuntimeError("classifier unavailable")
+        label = "Meals" if "Cafe" in text else "Other"
+        return [{"label": label, "score": 0.9}]
+
+    return classify

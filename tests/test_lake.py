@@ -27,8 +27,8 @@ LINES = [
 def test_write_appends_under_utc_day(spark, scratch):
     path = posixpath.join(scratch, "lake")
     records = spark.createDataFrame(LINES, LINE_DDL)
-    assert lake.lake_write(records, path, dt.datetime(2025, 7, 1, 8, 30, tzinfo=UTC))
-    assert lake.lake_write(records.limit(1), path, dt.datetime(2025, 7, 2, 1, 0, tzinfo=dt.timezone(dt.timedelta(hours=5))))
+    assert lake.lake_write(records, path, dt.datetime(2025, 7, 1, 8, 30, tzinfo=UTC)) == 4
+    assert lake.lake_write(records.limit(1), path, dt.datetime(2025, 7, 2, 1, 0, tzinfo=dt.timezone(dt.timedelta(hours=5)))) == 1
     assert os.path.isdir(posixpath.join(path, "year=2025", "month=7", "day=1"))
     assert os.path.isdir(posixpath.join(path, "year=2025", "month=7", "day=1"))
     back = lake.lake_scan(spark, path)
@@ -45,7 +45,7 @@ def test_write_appends_under_utc_day(spark, scratch):
 
 def test_empty_input_writes_nothing(spark, scratch):
     path = posixpath.join(scratch, "lake")
-    assert not lake.lake_write(spark.createDataFrame([], LINE_DDL), path)
+    assert lake.lake_write(spark.createDataFrame([], LINE_DDL), path) == 0
     assert not os.path.exists(path)
 
 

@@ -111,3 +111,42 @@ def test_layout_rules(spark, lines, company, address, total):
         return None if name not in ents else [i.S for i in ents[name].L]
 
     assert (tokens("company"), tokens("address"), tokens("total")) == (company, address, total)
+
+
+def test_model_categorize(spark):
+    from ledgerlake.operators.categorize import model_categorize
+
+    rows = [
+        ("k1", '{"entities": {"company": ["Corner", "Cafe"]}}'),
+        ("k2", '{"entities": {"company": ["FAIL"]}}'),
+        ("k3", '{"entities": {}}'),
+        ("k4", '{"company": ["Hotel"]}'),
+    ]
+    df = spark.createDataFrame(rows, "s3_key string, response string")
+    out = {r.s3_key: (r.category, r.attempts) for r in model_categorize(df, flaky_models.keyword_classifier, FAST).collect()}
+    assert out == {
+        "k1": ("Meals", 1),
+        "k2": ("Uncategorized (Model Error)", 7),
+        "k3": ("Uncategorized", 0),
+        "k4": ("Other", 1),
+    }
+
+
+def test_assemble_from_words_matches_nested(spark):
+    from test_ocr import responses
+
+    resp = responses(spark)
+    long_form = ocr.bbox_normalize(ocr.ocr_words(resp))
+    got = {r.s3_key: (r.words, r.bboxes, r.n_words) for r in ocr.assemble_words(long_form, resp).collect()}
+    want = {r.s3_key: (r.words, r.bboxes, r.n_words) for r in ocr.ocr_assemble(resp).collect()}
+    assert got == want
+
+
+def test_upsert_applies_latest_writes(spark):
+    from ledgerlake.operators import keyed
+
+    ddl = "seq bigint, document_id string, bucket string, entities map<string,struct<S:string,L:array<struct<S:string>>>>, category string, processed_at timestamp"
+    current = keyed.current_documents(spark.createDataFrame([(1, "a", "b", None, "Meals", None), (2, "b", "b", None, "Fuel", None)], ddl))
+    writes = spark.createDataFrame([(3, "a", "b", None, "Travel", None), (4, "c", "b", None, None, None), (5, "", "b", None, "X", None)], ddl)
+    got = sorted((r.document_id, r.seq, r.category) for r in keyed.document_upsert(current, writes).collect())
+    assert got == [("a", 3, "Travel"), ("b", 2, "Fuel"), ("c", 4, None)]
