@@ -1,7 +1,6 @@
 """Spend amounts as the report and the training job read them."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import ENTITIES_DDL, lst, scalar
 from ledgerlake.functions.entities import MissingEntityPath

@@ -5,7 +5,6 @@ import glob
 import os
 import posixpath
 
-from pyspark.sql import functions as F
 
 from ledgerlake.operators import changes
 from ledgerlake.schemas import CHANGE_RECORD

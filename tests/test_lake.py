@@ -6,7 +6,6 @@ import posixpath
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from conftest import ENTITIES_DDL, lst, scalar
 from ledgerlake.operators.schema_merge import schema_merge

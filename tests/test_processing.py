@@ -1,6 +1,5 @@
 """Document processing: every event ends accepted or quarantined, stream equals batch."""
 
-import datetime as dt
 import os
 import posixpath
 
