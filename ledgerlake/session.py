@@ -20,13 +20,19 @@ from pyspark.sql import SparkSession
 OUTPUT_LAYOUT = 2
 
 #: Settings every job benefits from: adaptive execution (coalescing, skew-join
-#: splitting), UTC as the session clock, Arrow for the few Python stages.
+#: splitting), UTC as the session clock, Arrow for the few Python stages, and a
+#: RocksDB state store so stream state (the change export's redelivery window)
+#: lives on local disk with incremental checkpoints instead of the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
