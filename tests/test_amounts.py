@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import ENTITIES_DDL, lst, scalar
+from rows import ENTITIES_DDL, lst, scalar
 from ledgerlake.functions.entities import MissingEntityPath
 from ledgerlake.operators import analytics, ml
 

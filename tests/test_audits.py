@@ -1,6 +1,6 @@
 """Lake audits against brute force over small tables."""
 
-from conftest import ENTITIES_DDL, lst
+from rows import ENTITIES_DDL, lst
 from ledgerlake.operators import audits
 
 WRITES_DDL = f"seq bigint, document_id string, bucket string, entities {ENTITIES_DDL}, category string, processed_at timestamp"

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from conftest import ENTITIES_DDL, lst
+from rows import ENTITIES_DDL, lst
 from ledgerlake.operators import keyed
 
 WRITES_DDL = f"seq bigint, document_id string, bucket string, entities {ENTITIES_DDL}, category string, processed_at timestamp"

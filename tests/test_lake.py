@@ -7,7 +7,7 @@ import posixpath
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import ENTITIES_DDL, lst, scalar
+from rows import ENTITIES_DDL, lst, scalar
 from ledgerlake.operators.schema_merge import schema_merge
 from ledgerlake.schemas import LAKE_RECORD
 from ledgerlake.sources import catalog, lake

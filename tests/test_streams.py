@@ -4,7 +4,7 @@ import datetime as dt
 import posixpath
 import random
 
-from conftest import ENTITIES_DDL, lst
+from rows import ENTITIES_DDL, lst
 from ledgerlake.operators import analytics, keyed
 from ledgerlake.schemas import DOCUMENT_WRITE, LAKE_RECORD
 from ledgerlake.streaming import change_capture, summary_refresh
