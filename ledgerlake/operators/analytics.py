@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.amounts import report_amount
-from ledgerlake.functions.dates import utc_date
-from ledgerlake.functions.entities import canonical_entities, first_token, has_list_path
+from ledgerlake.functions.dates import parse_utc_text, utc_date
+from ledgerlake.functions.entities import canonical_entities, entity_text, first_token, has_list_path
 from ledgerlake.schemas import LAKE_PARTITIONS
 from ledgerlake.sources.lake import day_range_filter
 
@@ -63,8 +63,6 @@ def spend_ranking(summary: DataFrame) -> DataFrame:
 
     The summary has one row per category, so the single ordered window is small.
     """
-    from pyspark.sql import Window
-
     order = Window.orderBy(F.col("average_spend").desc(), F.col("category").asc_nulls_first())
     return summary.select("category", "average_spend", F.row_number().over(order).alias("rank"))
 
@@ -142,10 +140,8 @@ def failed_extraction_daily(writes: DataFrame, fallback_key: str = "unknown") ->
     )
 
 
-def vendor_name(lines: DataFrame) -> "F.Column":
+def vendor_name(lines: DataFrame) -> Column:
     """The vendor as written: all items of the company list joined by spaces, else the scalar."""
-    from ledgerlake.functions.entities import entity_text
-
     name = entity_text(F.col("entities"), "company") if "entities" in lines.columns else F.lit("")
     return F.when(name == "", F.lit(None)).otherwise(name)
 
@@ -158,8 +154,6 @@ def vendor_spend_report(lines: DataFrame) -> DataFrame:
     aggregation, so the ranking window only sees those rows: a hot vendor or a
     large category never becomes one window partition of raw lines.
     """
-    from pyspark.sql import Window
-
     per_vendor = (
         spend_amount(lines)
         .withColumn("vendor", vendor_name(lines))
@@ -176,16 +170,10 @@ def vendor_spend_report(lines: DataFrame) -> DataFrame:
 
 def monthly_category_trend(lines: DataFrame) -> DataFrame:
     """Receipts and average spend per category and calendar month of ``processed_at`` (UTC)."""
-    from ledgerlake.functions.dates import parse_utc_text
-
-    stamped = spend_amount(lines).withColumn("_t", parse_utc_text(F.col("processed_at")))
+    stamped = spend_amount(lines).withColumn("_day", utc_date(parse_utc_text(F.col("processed_at"))))
     return (
-        stamped.filter(F.col("_t").isNotNull())
-        .groupBy(
-            F.year(F.to_date(F.col("_t"))).alias("year"),
-            F.month(F.to_date(F.col("_t"))).alias("month"),
-            "category",
-        )
+        stamped.filter(F.col("_day").isNotNull())
+        .groupBy(F.year("_day").alias("year"), F.month("_day").alias("month"), "category")
         .agg(
             F.count("document_id").alias("transaction_count"),
             F.avg(F.col("total_amount_float").cast("double")).alias("average_spend"),

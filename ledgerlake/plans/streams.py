@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.operators.analytics import order_by_spend
 from ledgerlake.session import work_dir
 from ledgerlake.sources.tables import read_table, stream_table
-from ledgerlake.streaming import change_capture, change_export, summary_refresh
+from ledgerlake.operators.processing import OUTCOME_COLUMNS
+from ledgerlake.plans.documents import INTAKE_BUCKET
+from ledgerlake.plans.processing import PROCESSING_CLOCK
+from ledgerlake.streaming import change_capture, change_export, document_processing, summary_refresh
 from ledgerlake.plans.reports import CATEGORY_SPEND_REPORT_SQL
 
 
@@ -82,11 +85,6 @@ SUMMARY_REFRESH_STREAM_SQL = CATEGORY_SPEND_REPORT_SQL
 
 def document_processing_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Process the notification stream into stored records; return every event's outcome."""
-    from ledgerlake.operators.processing import OUTCOME_COLUMNS
-    from ledgerlake.plans.documents import INTAKE_BUCKET
-    from ledgerlake.plans.processing import PROCESSING_CLOCK
-    from ledgerlake.streaming import document_processing
-
     root = work_dir(spark, "streams/document_processing", source_dir)
     out = posixpath.join(root, "out")
     processor = document_processing.DocumentProcessing(
