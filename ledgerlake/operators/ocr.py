@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.models import RetryPolicy, run_model
+from ledgerlake.operators.recognizers import BLOCKS, text_layer_recognizer
+
 GRID = 1000
 
 
@@ -101,7 +104,7 @@ def ocr_empty_gate(docs: DataFrame) -> DataFrame:
     return docs.select("s3_key", n.alias("n_words"), F.when(n == 0, F.lit(400)).otherwise(F.lit(200)).alias("status"))
 
 
-def ocr_batch(documents, factory=None, policy=None, key: str = "key", content: str = "content"):
+def ocr_batch(documents: DataFrame, factory=None, policy: RetryPolicy | None = None, key: str = "key", content: str = "content") -> DataFrame:
     """Run a recognizer over a table of documents: one block response per document.
 
     ``factory()`` returns ``recognizer(content_bytes) -> blocks`` and is called once per
@@ -109,9 +112,6 @@ def ocr_batch(documents, factory=None, policy=None, key: str = "key", content: s
     A document whose recognition fails after the retries keeps its row with null
     ``blocks`` and the ``error``.
     """
-    from ledgerlake.operators.models import RetryPolicy, run_model
-    from ledgerlake.operators.recognizers import BLOCKS, text_layer_recognizer
-
     scored = run_model(
         documents.select(key, content),
         factory or text_layer_recognizer,

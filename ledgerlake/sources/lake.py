@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,7 +79,6 @@ def lake_write(records: DataFrame, path: str, now: dt.datetime | None = None) ->
     Returns the number of lines written, counted while writing (no extra pass);
     an empty input writes no file at all and returns 0.
     """
-    from pyspark.sql import Observation
 
     if now is None:
         now = dt.datetime.now(dt.timezone.utc)
