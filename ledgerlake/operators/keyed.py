@@ -113,58 +113,59 @@ def change_feed(writes: DataFrame) -> DataFrame:
     )
 
 
-def consecutive_changes(
-    rows: DataFrame, key: str, order: str, value: str, block_size: int = 1 << 20
-) -> DataFrame:
-    """Per ``key``: how many neighbours in ``order`` differ in ``value`` (null equals null).
-
-    A window over a whole key would send a hot key to one task.  Instead the order
-    column is cut into blocks of ``block_size`` consecutive values: neighbours inside
-    a block are compared with a window over (key, block), whose groups never exceed
-    ``block_size`` rows, and each block's first row is compared with the previous
-    block's last row through a small per-(key, block) summary.
+def sequence_summary(rows: DataFrame, key: str, order: str, value: str, block_size: int = 1 << 24) -> DataFrame:
+    """Per ``key``, over its rows in ``order``: ``n``, ``first_order``, ``last_order``,
+    ``first_value``, ``last_value`` and ``changes`` (neighbours whose ``value`` differs,
+    null equal only to null).
+
+    A window over a whole key would send a hot key to one task.  The order column
+    is cut into blocks of ``block_size`` consecutive values instead: each
+    (key, block) group holds at most ``block_size`` rows and is summarised with a
+    window in its own task; the per-block summaries (one row each) are then chained
+    per key, comparing each block's first value with the previous block's last.
+    Two shuffles in all, neither of which can hold more than one block of raw rows
+    per group.
     """
     blocked = rows.select(key, order, value, F.floor(F.col(order) / F.lit(block_size)).alias("_block"))
-    inner_window = Window.partitionBy(key, "_block").orderBy(order)
-    inner = (
-        blocked.withColumn("_prev", F.lag(value).over(inner_window))
-        .withColumn("_n", F.row_number().over(inner_window))
+    in_block = Window.partitionBy(key, "_block").orderBy(order)
+    per_block = (
+        blocked.withColumn("_prev", F.lag(value).over(in_block))
+        .withColumn("_n", F.row_number().over(in_block))
         .groupBy(key, "_block")
         .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.min(order).alias("_lo"),
+            F.max(order).alias("_hi"),
             F.count_if((F.col("_n") > 1) & ~F.col("_prev").eqNullSafe(F.col(value))).alias("_inner"),
             F.min_by(F.struct(F.col(value).alias("v")), F.col(order)).alias("_first"),
             F.max_by(F.struct(F.col(value).alias("v")), F.col(order)).alias("_last"),
         )
     )
-    block_window = Window.partitionBy(key).orderBy("_block")
-    edges = inner.withColumn("_prev_last", F.lag("_last").over(block_window)).withColumn(
+    across = Window.partitionBy(key).orderBy("_block")
+    chained = per_block.withColumn("_prev_last", F.lag("_last").over(across)).withColumn(
         "_edge",
-        F.when(
-            F.col("_prev_last").isNotNull()
-            & ~F.col("_prev_last").getField("v").eqNullSafe(F.col("_first").getField("v")),
-            1,
-        ).otherwise(0),
+        (F.col("_prev_last").isNotNull() & ~F.col("_prev_last").getField("v").eqNullSafe(F.col("_first").getField("v"))).cast("int"),
+    )
+    return chained.groupBy(key).agg(
+        F.sum("_rows").cast("bigint").alias("n"),
+        F.min("_lo").alias("first_order"),
+        F.max("_hi").alias("last_order"),
+        F.min_by(F.col("_first"), F.col("_block")).getField("v").alias("first_value"),
+        F.max_by(F.col("_last"), F.col("_block")).getField("v").alias("last_value"),
+        (F.sum("_inner") + F.sum("_edge")).cast("bigint").alias("changes"),
     )
-    return edges.groupBy(key).agg((F.sum("_inner") + F.sum("_edge")).cast("bigint").alias("changes"))
 
 
-def document_write_history(writes: DataFrame, block_size: int = 1 << 20) -> DataFrame:
+def document_write_history(writes: DataFrame, block_size: int = 1 << 24) -> DataFrame:
     """Per document id: write count, first and last ``seq`` and category, category changes."""
     valid = valid_writes(writes).select("document_id", "seq", "category")
-    summary = valid.groupBy("document_id").agg(
-        F.count(F.lit(1)).alias("writes"),
-        F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
-        F.min_by(F.struct("category"), F.col("seq")).getField("category").alias("first_category"),
-        F.max_by(F.struct("category"), F.col("seq")).getField("category").alias("last_category"),
-    )
-    changes = consecutive_changes(valid, "document_id", "seq", "category", block_size)
-    return summary.join(changes, "document_id", "left").select(
+    summary = sequence_summary(valid, "document_id", "seq", "category", block_size)
+    return summary.select(
         "document_id",
-        "writes",
-        "first_seq",
-        "last_seq",
-        "first_category",
-        "last_category",
-        F.coalesce(F.col("changes"), F.lit(0)).cast("bigint").alias("category_changes"),
+        F.col("n").alias("writes"),
+        F.col("first_order").alias("first_seq"),
+        F.col("last_order").alias("last_seq"),
+        F.col("first_value").alias("first_category"),
+        F.col("last_value").alias("last_category"),
+        F.col("changes").alias("category_changes"),
     )
