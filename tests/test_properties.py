@@ -22,7 +22,10 @@ def python_amount(text):
     stripped = text.strip(" \t\n\x0b\f\r")
     if not NUMBER.fullmatch(stripped):
         return None
-    return struct.unpack("f", struct.pack("f", float(stripped)))[0]
+    value = float(stripped)
+    if abs(value) > 3.4028235677973366e38:
+        return float("inf") if value > 0 else float("-inf")
+    return struct.unpack("f", struct.pack("f", value))[0]
 
 
 @settings(max_examples=5, deadline=None)
@@ -37,7 +40,8 @@ def test_amount_rule_matches_python(spark, texts):
         else:
             # Spark rounds the text to 32 bits directly, Python through a double first;
             # the two agree except for rare double-rounding cases one ulp apart.
-            assert abs(got[i] - want) <= abs(want) * 1.2e-7, repr(text)
+            # Texts beyond the 32-bit range read as infinity on both sides.
+            assert got[i] == want or abs(got[i] - want) <= abs(want) * 1.2e-7, repr(text)
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
