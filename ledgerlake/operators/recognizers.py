@@ -6,8 +6,8 @@ response shape: a ``PAGE`` block, then per line a ``LINE`` block followed by its
 passing a factory that returns such a callable.
 
 :class:`TextLayerRecognizer` reads documents that carry their text as a plain
-text layer (for example text-based PDFs or text receipts): it takes the leading
-printable lines and lays them out on a fixed grid.  It does no image recognition.
+text layer (for example text-based PDFs or text receipts): it takes every
+printable text line and lays the lines out on a fixed grid.  It does no image recognition.
 """
 
 from __future__ import annotations
@@ -29,11 +29,12 @@ def _block(kind: str, text: str | None, left: float, top: float, width: float, h
 
 
 class TextLayerRecognizer:
-    """Blocks of the printable text lines at the start of a document.
+    """Blocks of the printable text lines of a document.
 
-    Lines starting with ``%`` (PDF comments) are skipped; reading stops at the first
-    line that is not printable UTF-8 text.  Each line is ``line_height`` of the page
-    high and each character ``char_width`` wide, from a ``margin`` at the top left.
+    The whole document is read line by line; lines that are not printable UTF-8
+    text (binary content) and lines starting with ``%`` (PDF comments) are skipped.
+    Each line is ``line_height`` of the page high and each character ``char_width``
+    wide, from a ``margin`` at the top left.
     """
 
     def __init__(self, margin: float = 0.05, line_height: float = 0.03, line_gap: float = 0.01, char_width: float = 0.012):
@@ -48,10 +49,10 @@ class TextLayerRecognizer:
             try:
                 line = raw.decode("utf-8")
             except UnicodeDecodeError:
-                break
-            if line and not line.isprintable():
-                break
+                continue
             line = line.strip()
+            if not line.isprintable():
+                continue
             if line and not line.startswith("%"):
                 out.append(line)
         return out
