@@ -32,7 +32,8 @@ class TextLayerRecognizer:
     """Blocks of the printable text lines of a document.
 
     The whole document is read line by line; lines that are not printable UTF-8
-    text (binary content) and lines starting with ``%`` (PDF comments) are skipped.
+    text (binary content), isolated printable fragments inside binary content, and
+    lines starting with ``%`` (PDF comments) are skipped.
     Each line is ``line_height`` of the page high and each character ``char_width``
     wide, from a ``margin`` at the top left.
     """
@@ -43,18 +44,30 @@ class TextLayerRecognizer:
         self.line_gap = line_gap
         self.char_width = char_width
 
+    @staticmethod
+    def _text(raw: bytes) -> str | None:
+        try:
+            line = raw.decode("utf-8").strip()
+        except UnicodeDecodeError:
+            return None
+        return line if line.isprintable() else None
+
     def lines(self, content: bytes) -> list[str]:
+        """Text lines of the whole document, in order.
+
+        A line counts when it is printable UTF-8 text next to another such line
+        (blank lines ignored): binary content can hold short printable fragments
+        between newline bytes, but not runs of them.
+        """
+        segments = [raw for raw in bytes(content or b"").split(b"\n") if raw.strip()]
+        texts = [self._text(raw) for raw in segments]
         out = []
-        for raw in bytes(content or b"").split(b"\n"):
-            try:
-                line = raw.decode("utf-8")
-            except UnicodeDecodeError:
-                continue
-            line = line.strip()
-            if not line.isprintable():
+        for i, text in enumerate(texts):
+            if text is None:
                 continue
-            if line and not line.startswith("%"):
-                out.append(line)
+            near = (i > 0 and texts[i - 1] is not None) or (i + 1 < len(texts) and texts[i + 1] is not None)
+            if near and not text.startswith("%"):
+                out.append(text)
         return out
 
     def __call__(self, content: bytes) -> list[dict]:

@@ -81,7 +81,7 @@ def test_ocr_batch_keeps_failed_documents(spark):
 
 def test_text_layer_recognizer(spark):
     # A made-up receipt body: a PDF-like header, text lines, then binary noise.
-    body = b"%PDF-1.4\n% receipt\nQuillmoor Cafe\n12 Road\nTOTAL 10.05\n\xc1\x00\xdc binary"
+    body = b"%PDF-1.4\n% receipt\nQuillmoor Cafe\n12 Road\nTOTAL 10.05\n\xc1\x00\xdc binary\nq~\n\xff\xfe"
     docs = spark.createDataFrame([("a", body)], "key string, content binary")
     out = ocr.ocr_batch(docs).first()
     words = [b.Text for b in out.blocks if b.BlockType == "WORD"]
