@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import extraction, ocr, processing, quarantine, uploads
-from ledgerlake.operators.keyed import current_documents
+from ledgerlake.operators.keyed import current_documents, document_upsert
 from ledgerlake.plans.documents import INTAKE_BUCKET
 from ledgerlake.session import work_dir
 from ledgerlake.sources.objects import write_objects
@@ -36,12 +36,16 @@ def run_document_processing(
     bucket: str = INTAKE_BUCKET,
     now: dt.datetime | None = None,
     on_error: str = "quarantine",
+    current: DataFrame | None = None,
 ) -> DataFrame:
     """Process admitted events into stored records under ``out``.
 
     Writes ``out/outcomes`` once, partitioned by ``accepted`` (the ``accepted=false``
-    part is the quarantine), then the new current table ``out/current`` from the
-    earlier writes and the accepted ones.  Returns the outcomes.
+    part is the quarantine), appends the accepted writes to the write log as
+    ``out/new_writes``, and writes the new current table ``out/current``: the
+    previous ``current`` table with the new writes applied when one is given (cost
+    grows with the table and the batch, not with the log's history), else the
+    current table derived from the whole write log.  Returns the outcomes.
     """
     now = now or dt.datetime.now(dt.timezone.utc)
     outcomes = processing.process_documents(
@@ -50,8 +54,11 @@ def run_document_processing(
     outcomes_path = posixpath.join(out, "outcomes")
     quarantine.write_outcomes(outcomes, outcomes_path)
     stored = quarantine.read_outcomes(spark, outcomes_path)
-    current = current_documents(writes.unionByName(processing.new_writes(stored)))
-    current.write.mode("overwrite").parquet(posixpath.join(out, "current"))
+    new_path = posixpath.join(out, "new_writes")
+    processing.new_writes(stored).write.mode("overwrite").parquet(new_path)
+    new = spark.read.parquet(new_path)
+    updated = document_upsert(current, new) if current is not None else current_documents(writes.unionByName(new))
+    updated.write.mode("overwrite").parquet(posixpath.join(out, "current"))
     return stored
 
 

@@ -33,6 +33,14 @@ def test_batch_accounts_for_every_event(spark, data_dir, scratch):
     assert all(r.seq is None and r.reason for r in rows if not r.accepted)
     current = spark.read.parquet(posixpath.join(scratch, "current"))
     assert current.count() == current.select("document_id").distinct().count()
+    # Applying the same run to the previous current table gives the same table.
+    from ledgerlake.operators.keyed import current_documents
+
+    again = posixpath.join(scratch, "again")
+    run_document_processing(spark, events, ocr, ext, cls, writes, again, now=PROCESSING_CLOCK, current=current_documents(writes))
+    a = sorted((r.document_id, r.category) for r in current.collect())
+    b = sorted((r.document_id, r.category) for r in spark.read.parquet(posixpath.join(again, "current")).collect())
+    assert a == b
 
 
 def test_stream_equals_batch(spark, data_dir, scratch):
