@@ -56,7 +56,9 @@ def change_export_backfill(changes: DataFrame, lake_path: str) -> None:
     Partitions are overwritten dynamically, so rerunning leaves the same lines and
     days without exported inserts are untouched.
     """
-    lines = export_lines(changes.dropDuplicates(["seq"]))
+    # Rebalanced by day: adaptive execution sizes the files of each day folder
+    # (splitting a big day, merging small ones) instead of one file per task and day.
+    lines = export_lines(changes.dropDuplicates(["seq"])).hint("rebalance", *LAKE_PARTITIONS)
     (
         lines.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
