@@ -37,3 +37,12 @@ def test_no_python_in_native_jobs(spark, data_dir):
 def test_report_aggregates_before_shuffle(spark, data_dir):
     plan = physical(reports.category_spend_report_dedup(spark, os.path.join(data_dir, "sf0.001")))
     assert "partial_avg" in plan and "partial_count" in plan
+
+
+def test_command_line_lists_every_job(capsys):
+    from ledgerlake.__main__ import jobs, main
+
+    found = jobs()
+    assert {"category_spend_report", "change_export_stream", "category_model_training", "current_documents"} <= set(found)
+    assert main(["--list"]) == 0
+    assert "category_spend_report" in capsys.readouterr().out
