@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files ledgerlake.zip -m ledgerlake JOB SOURCE_DIR [--out PATH] [--format FMT]
+    spark-submit --py-files ledgerlake.zip ledgerlake/__main__.py JOB SOURCE_DIR [--out PATH] [--format FMT]
     python -m ledgerlake --list
 
 ``JOB`` is any job of :mod:`ledgerlake.plans` taking ``(spark, source_dir)``, for
