@@ -154,3 +154,98 @@ OCR_EMPTY_GATE_SQL = """
 SELECT s3_key, CAST(n AS INTEGER) AS n_words, CASE WHEN n = 0 THEN 400 ELSE 200 END AS status
 FROM (SELECT s3_key, len(list_filter(COALESCE(blocks, []), lambda x: x.BlockType = 'WORD')) AS n FROM ocr_responses)
 """
+
+# A classifier reply's label: invalid JSON is a model error; the first element
+# (one list level unwrapped) or a top-level object names it; a label-less object
+# gives its compact JSON text.
+RESPONSE_LABELS_SQL = """
+WITH r AS (
+  SELECT document_id, response, json_type(response) AS top
+  FROM (SELECT document_id, CASE WHEN json_valid(response) THEN response END AS response FROM classifier_responses)
+), f AS (
+  SELECT *,
+         CASE WHEN top = 'ARRAY' THEN json_type(response, '$[0]') END AS k0,
+         CASE WHEN top = 'ARRAY' AND json_type(response, '$[0]') = 'ARRAY' THEN json_type(response, '$[0][0]') END AS k1
+  FROM r
+), t AS (
+  SELECT *,
+         CASE WHEN top = 'OBJECT' THEN json(response)
+              WHEN k0 = 'ARRAY' THEN json_extract(response, '$[0][0]')
+              ELSE json_extract(response, '$[0]') END AS taken,
+         CASE WHEN top = 'OBJECT' THEN 'OBJECT' WHEN k0 = 'ARRAY' THEN k1 ELSE k0 END AS kind
+  FROM f
+)
+SELECT document_id,
+       CASE WHEN top IS NULL THEN 'Uncategorized (Model Error)'
+            WHEN top NOT IN ('ARRAY', 'OBJECT') THEN 'Uncategorized'
+            WHEN top = 'ARRAY' AND k0 IS NULL THEN 'Uncategorized'
+            WHEN k0 = 'ARRAY' AND k1 IS NULL THEN 'Uncategorized (Model Error)'
+            WHEN kind = 'OBJECT' THEN
+                 CASE WHEN NOT json_exists(taken, '$.label') THEN CAST(taken AS VARCHAR)
+                      WHEN json_type(taken, '$.label') = 'NULL' THEN NULL
+                      WHEN json_type(taken, '$.label') = 'VARCHAR' THEN json_extract_string(taken, '$.label')
+                      ELSE CAST(json_extract(taken, '$.label') AS VARCHAR) END
+            WHEN kind = 'NULL' THEN NULL
+            WHEN kind = 'VARCHAR' THEN json_extract_string(taken, '$')
+            ELSE CAST(taken AS VARCHAR) END AS category
+FROM t
+"""
+
+EXPENSE_CATEGORIZE_SQL = f"""
+WITH labels AS ({RESPONSE_LABELS_SQL}),
+x AS (
+  SELECT s3_key, CASE WHEN json_valid(response) THEN response END AS resp FROM extractor_responses
+),
+e AS (
+  SELECT s3_key,
+         COALESCE(json_type(resp) = 'OBJECT' AND (
+           CASE WHEN json_exists(resp, '$.entities')
+                THEN json_type(resp, '$.entities') = 'OBJECT' AND len(json_keys(resp, '$.entities')) > 0
+                ELSE json_exists(resp, '$.company') OR json_exists(resp, '$.total') END), FALSE) AS has_entities
+  FROM x
+)
+SELECT e.s3_key,
+       CASE WHEN NOT e.has_entities THEN 'Uncategorized'
+            WHEN l.document_id IS NULL THEN 'Uncategorized'
+            ELSE l.category END AS category
+FROM e LEFT JOIN labels l ON l.document_id = e.s3_key
+"""
+
+CLASSIFIER_TEXT_SQL = r"""
+WITH x AS (
+  SELECT s3_key, CASE WHEN json_valid(response) THEN response END AS resp FROM extractor_responses
+), e AS (
+  SELECT s3_key,
+         CASE WHEN json_type(resp) <> 'OBJECT' OR resp IS NULL THEN NULL
+              WHEN json_exists(resp, '$.entities') THEN
+                   CASE WHEN json_type(resp, '$.entities') = 'OBJECT' AND len(json_keys(resp, '$.entities')) > 0
+                        THEN json_extract(resp, '$.entities') END
+              WHEN json_exists(resp, '$.company') OR json_exists(resp, '$.total') THEN json(resp)
+         END AS ents
+  FROM x
+), t AS (
+  SELECT s3_key, ents,
+         regexp_replace((CASE WHEN ents IS NULL OR NOT json_exists(ents, '$.company') THEN ''
+     WHEN json_type(ents, '$.company') = 'ARRAY'
+          AND COALESCE(list_bool_and(list_transform(json_extract(ents, '$.company[*]'), lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), TRUE)
+       THEN COALESCE(array_to_string(list_filter(json_extract_string(ents, '$.company[*]'), lambda x: x IS NOT NULL), ' '), '')
+     WHEN json_type(ents, '$.company') = 'VARCHAR' THEN json_extract_string(ents, '$.company')
+     WHEN json_type(ents, '$.company') = 'NULL' THEN 'null'
+     ELSE CAST(json_extract(ents, '$.company') AS VARCHAR) END) || ' ' || (CASE WHEN ents IS NULL OR NOT json_exists(ents, '$.total') THEN ''
+     WHEN json_type(ents, '$.total') = 'ARRAY'
+          AND COALESCE(list_bool_and(list_transform(json_extract(ents, '$.total[*]'), lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), TRUE)
+       THEN COALESCE(array_to_string(list_filter(json_extract_string(ents, '$.total[*]'), lambda x: x IS NOT NULL), ' '), '')
+     WHEN json_type(ents, '$.total') = 'VARCHAR' THEN json_extract_string(ents, '$.total')
+     WHEN json_type(ents, '$.total') = 'NULL' THEN 'null'
+     ELSE CAST(json_extract(ents, '$.total') AS VARCHAR) END) || ' ' || (CASE WHEN ents IS NULL OR NOT json_exists(ents, '$.address') THEN ''
+     WHEN json_type(ents, '$.address') = 'ARRAY'
+          AND COALESCE(list_bool_and(list_transform(json_extract(ents, '$.address[*]'), lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), TRUE)
+       THEN COALESCE(array_to_string(list_filter(json_extract_string(ents, '$.address[*]'), lambda x: x IS NOT NULL), ' '), '')
+     WHEN json_type(ents, '$.address') = 'VARCHAR' THEN json_extract_string(ents, '$.address')
+     WHEN json_type(ents, '$.address') = 'NULL' THEN 'null'
+     ELSE CAST(json_extract(ents, '$.address') AS VARCHAR) END),
+                        '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g') AS text
+  FROM e
+)
+SELECT s3_key, CASE WHEN ents IS NULL THEN NULL WHEN text = '' THEN 'Unknown Transaction' ELSE text END AS text FROM t
+"""
