@@ -249,3 +249,50 @@ WITH x AS (
 )
 SELECT s3_key, CASE WHEN ents IS NULL THEN NULL WHEN text = '' THEN 'Unknown Transaction' ELSE text END AS text FROM t
 """
+
+# Entity map of an extractor reply: the entities member, or the flat reply when it
+# names a company or total; strings are S, lists of strings L, anything else S as
+# compact JSON text.
+ENTITIES_RESOLVE_SQL = """
+WITH x AS (
+  SELECT s3_key, CASE WHEN json_valid(response) THEN response END AS resp FROM extractor_responses
+), e AS (
+  SELECT s3_key,
+         COALESCE(json_type(resp) = 'OBJECT', FALSE) AS parsed,
+         CASE WHEN json_type(resp) <> 'OBJECT' OR resp IS NULL THEN NULL
+              WHEN json_exists(resp, '$.entities') THEN
+                   CASE WHEN json_type(resp, '$.entities') = 'OBJECT' THEN json_extract(resp, '$.entities') ELSE json('{}') END
+              WHEN json_exists(resp, '$.company') OR json_exists(resp, '$.total') THEN json(resp)
+              ELSE json('{}')
+         END AS ents
+  FROM x
+)
+SELECT s3_key, parsed,
+       CASE WHEN ents IS NULL THEN NULL ELSE
+       map_from_entries(list_transform(json_keys(ents), lambda k: struct_pack(
+           key := k,
+           value := struct_pack(
+               S := CASE WHEN json_type(ents, '$."' || k || '"') = 'VARCHAR' THEN json_extract_string(ents, '$."' || k || '"')
+                         WHEN json_type(ents, '$."' || k || '"') = 'NULL' THEN 'null'
+                         WHEN json_type(ents, '$."' || k || '"') = 'ARRAY'
+                              AND COALESCE(list_bool_and(list_transform(json_extract(json_extract(ents, '$."' || k || '"'), '$[*]'), lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), TRUE)
+                           THEN NULL
+                         ELSE CAST(json_extract(ents, '$."' || k || '"') AS VARCHAR) END,
+               L := CASE WHEN json_type(ents, '$."' || k || '"') = 'ARRAY'
+                              AND COALESCE(list_bool_and(list_transform(json_extract(json_extract(ents, '$."' || k || '"'), '$[*]'), lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), TRUE)
+                         THEN list_transform(json_extract_string(json_extract(ents, '$."' || k || '"'), '$[*]'), lambda s: struct_pack(S := s)) END))))
+       END AS entities
+FROM e
+"""
+
+DOCUMENT_RECORD_SQL = f"""
+WITH ent AS ({ENTITIES_RESOLVE_SQL}),
+cat AS ({EXPENSE_CATEGORIZE_SQL}),
+x AS (SELECT s3_key, CASE WHEN json_valid(response) THEN response END AS resp FROM extractor_responses)
+SELECT x.s3_key,
+       COALESCE(CASE WHEN json_type(x.resp) = 'OBJECT' THEN json_extract_string(x.resp, '$.s3_key') END, 'unknown') AS document_id,
+       COALESCE(CASE WHEN json_type(x.resp) = 'OBJECT' THEN json_extract_string(x.resp, '$.s3_bucket') END, 'unknown') AS bucket,
+       COALESCE(ent.entities, CAST(MAP {{}} AS MAP(VARCHAR, STRUCT(S VARCHAR, L STRUCT(S VARCHAR)[])))) AS entities,
+       cat.category
+FROM x JOIN ent ON ent.s3_key = x.s3_key JOIN cat ON cat.s3_key = x.s3_key
+"""
