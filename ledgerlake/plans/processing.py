@@ -133,3 +133,51 @@ SELECT s3_key, reason IS NULL AS accepted, reason FROM (
          END AS reason
   FROM extractor_responses)
 """
+
+# The layout rules over each response's words: lines by vertical position, the
+# first line (after a RECEIPT heading) the company, the next the address, and the
+# tokens after TOTAL on the last line that has one (not SUB TOTAL) the total.
+ENTITY_EXTRACT_SQL = """
+WITH w AS (
+  SELECT s3_key, s3_bucket, list_filter(COALESCE(blocks, []), lambda x: x.BlockType = 'WORD') AS wb FROM ocr_responses
+), d AS (
+  SELECT s3_key, s3_bucket,
+         list_transform(wb, lambda b: b.Text) AS words,
+         list_transform(wb, lambda b: [CAST(trunc(b.Geometry.BoundingBox.Left * 1000) AS INTEGER),
+                                       CAST(trunc(b.Geometry.BoundingBox.Top * 1000) AS INTEGER),
+                                       CAST(trunc((b.Geometry.BoundingBox.Left + b.Geometry.BoundingBox.Width) * 1000) AS INTEGER),
+                                       CAST(trunc((b.Geometry.BoundingBox.Top + b.Geometry.BoundingBox.Height) * 1000) AS INTEGER)]) AS bboxes
+  FROM w
+), c AS (
+  SELECT *, list_transform(bboxes, lambda b: (b[2] + b[4]) / 2.0) AS cy, list_transform(bboxes, lambda b: b[4] - b[2]) AS hh FROM d
+), br AS (
+  SELECT *, list_transform(cy, lambda v, i: i = 1 OR abs(v - cy[i - 1]) > 0.5 * greatest(hh[i], hh[i - 1], 1)) AS brk FROM c
+), ln AS (
+  SELECT *, list_transform(brk, lambda x, i: len(list_filter(brk[1:i], lambda y: y)) - 1) AS line FROM br
+), ls AS (
+  SELECT *, CASE WHEN len(words) = 0 THEN [] ELSE
+            list_transform(range(0, list_max(line) + 1),
+              lambda k: list_filter(list_transform(words, lambda t, i: CASE WHEN line[i] = k THEN t END), lambda x: x IS NOT NULL)) END AS lines
+  FROM ln
+), up AS (
+  SELECT *, list_transform(lines, lambda l: list_transform(l, lambda t: upper(t))) AS ul FROM ls
+), pick AS (
+  SELECT *,
+         CASE WHEN len(lines) > 0 AND array_to_string(ul[1], ' ') = 'RECEIPT' THEN 1 ELSE 0 END AS skip,
+         list_max(list_transform(ul, lambda l, k: CASE WHEN list_position(l, 'TOTAL') > 0
+                                                      AND NOT COALESCE(l[list_position(l, 'TOTAL') - 1] = 'SUB', FALSE)
+                                                 THEN k - 1 ELSE -1 END)) AS tl
+  FROM up
+), parts AS (
+  SELECT *, lines[skip + 1] AS company, lines[skip + 2] AS address,
+         CASE WHEN tl >= 0 THEN list_slice(lines[tl + 1], list_position(ul[tl + 1], 'TOTAL') + 1, len(lines[tl + 1])) END AS total
+  FROM pick
+)
+SELECT s3_key, s3_bucket, CASE WHEN len(words) = 0 THEN 400 ELSE 200 END AS status,
+       CASE WHEN len(words) > 0 THEN CAST(map_from_entries(list_filter([
+           {'key': 'company', 'value': {'S': CAST(NULL AS VARCHAR), 'L': list_transform(company, lambda s: {'S': s})}},
+           {'key': 'total', 'value': {'S': CAST(NULL AS VARCHAR), 'L': list_transform(total, lambda s: {'S': s})}},
+           {'key': 'address', 'value': {'S': CAST(NULL AS VARCHAR), 'L': list_transform(address, lambda s: {'S': s})}}],
+         lambda e: e.value.L IS NOT NULL AND len(e.value.L) > 0)) AS MAP(VARCHAR, STRUCT(S VARCHAR, L STRUCT(S VARCHAR)[]))) END AS entities
+FROM parts
+"""
