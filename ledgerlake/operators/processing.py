@@ -50,11 +50,14 @@ def process_documents(
     now: dt.datetime | Column,
     seq_base: Column | int,
     on_error: str = "quarantine",
+    first_event: int = 0,
 ) -> DataFrame:
     """Outcome of every admitted upload event (see ``OUTCOME_COLUMNS``).
 
-    ``accepted`` rows carry a new ``seq`` (``seq_base`` plus a unique, partition-wise
-    rising id) and are the writes to save; rejected rows carry the ``reason``.
+    ``accepted`` rows carry a new ``seq``: ``seq_base`` plus the event's distance
+    from ``first_event`` (the smallest event id of the run), so sequence numbers
+    are unique, follow event order (a later event for the same document wins the
+    keyed save) and do not depend on partitioning.  They are the writes to save; rejected rows carry the ``reason``.
     ``on_error="unknown"`` instead saves failed extractions under the shared id
     ``unknown``, as the service originally recorded them.
     """
@@ -113,7 +116,7 @@ def process_documents(
     return staged.select(
         "event_id",
         "key",
-        F.when(accepted, base + F.monotonically_increasing_id()).alias("seq"),
+        F.when(accepted, base + (F.col("event_id") - F.lit(first_event))).alias("seq"),
         "document_id",
         "bucket",
         "entities",

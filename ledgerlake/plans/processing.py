@@ -25,6 +25,12 @@ def next_seq(writes: DataFrame) -> int:
     return 0 if top is None else int(top) + 1
 
 
+def first_event_id(events: DataFrame) -> int:
+    """Smallest event id of a run (one aggregate, returned to the driver)."""
+    low = events.agg(F.min("event_id")).first()[0]
+    return 0 if low is None else int(low)
+
+
 def run_document_processing(
     spark: SparkSession,
     events: DataFrame,
@@ -49,7 +55,15 @@ def run_document_processing(
     """
     now = now or dt.datetime.now(dt.timezone.utc)
     outcomes = processing.process_documents(
-        events, ocr_responses, extractor_replies, classifier_replies, bucket, now, next_seq(writes), on_error
+        events,
+        ocr_responses,
+        extractor_replies,
+        classifier_replies,
+        bucket,
+        now,
+        next_seq(writes),
+        on_error,
+        first_event_id(events),
     )
     outcomes_path = posixpath.join(out, "outcomes")
     quarantine.write_outcomes(outcomes, outcomes_path)

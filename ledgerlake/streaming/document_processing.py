@@ -62,6 +62,7 @@ class DocumentProcessing:
     def process(self, events: DataFrame, batch_id: int) -> None:
         spark = events.sparkSession
         base = self._seq_base(spark, batch_id)
+        low = events.agg(F.min("event_id")).first()[0]
         outcomes = processing.process_documents(
             events,
             self.ocr_responses,
@@ -71,6 +72,7 @@ class DocumentProcessing:
             self.clock(),
             base,
             self.on_error,
+            0 if low is None else int(low),
         )
         target = posixpath.join(self.outcomes_path, f"batch_id={batch_id}")
         outcomes.write.mode("overwrite").partitionBy("accepted").parquet(target)

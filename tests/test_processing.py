@@ -54,3 +54,29 @@ def test_stream_equals_batch(spark, data_dir, scratch):
     got = sorted(tuple(r) for r in document_processing.processed_outcomes(spark, root).select(*cols).collect())
     want = sorted(tuple(r) for r in batch.select(*cols).collect())
     assert got == want
+
+
+def test_later_event_wins_the_keyed_save(spark, scratch):
+    import datetime as dt
+
+    from ledgerlake.schemas import DOCUMENT_WRITE, OBJECT_EVENT, OCR_RESPONSE
+
+    t0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    addr = {"bucket": {"name": "in"}, "object": {"key": "uploads/a", "size": 1}}
+    # Made-up notifications: the same object uploaded twice.
+    events = spark.createDataFrame(
+        [(20, "aws.s3", "Object Created", addr, None, t0), (10, "aws.s3", "Object Created", addr, None, t0)], OBJECT_EVENT
+    )
+    word = {"BlockType": "WORD", "Text": "ACME", "Confidence": 1.0,
+            "Geometry": {"BoundingBox": {"Width": 0.1, "Height": 0.1, "Left": 0.1, "Top": 0.1}}}
+    ocr = spark.createDataFrame([("uploads/a", "in", [word])], OCR_RESPONSE)
+    ext = spark.createDataFrame(
+        [("uploads/a", "in", 200, '{"entities": {"company": ["ACME"]}, "s3_key": "uploads/a", "s3_bucket": "in"}', t0)],
+        "s3_key string, s3_bucket string, status_code int, response string, responded_at timestamp",
+    )
+    cls = spark.createDataFrame([("uploads/a", '[{"label": "Meals"}]', t0)], "document_id string, response string, responded_at timestamp")
+    writes = spark.createDataFrame([(100, "uploads/a", "in", None, "Fuel", t0)], DOCUMENT_WRITE)
+    out = {r.event_id: r.seq for r in run_document_processing(spark, events, ocr, ext, cls, writes, scratch, bucket="in", now=t0).collect()}
+    assert out == {10: 101, 20: 111}
+    current = spark.read.parquet(posixpath.join(scratch, "current")).collect()
+    assert [(r.document_id, r.seq, r.category) for r in current] == [("uploads/a", 111, "Meals")]
