@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import extraction, ocr, processing, quarantine, uploads
 from ledgerlake.operators.keyed import current_documents, document_upsert
-from ledgerlake.plans.documents import INTAKE_BUCKET
+from ledgerlake.plans.documents import (
+    ENTITIES_RESOLVE_SQL,
+    INTAKE_BUCKET,
+    RESPONSE_LABELS_SQL,
+    UPLOAD_EVENT_FILTER_SQL,
+)
 from ledgerlake.session import work_dir
 from ledgerlake.sources.objects import write_objects
 from ledgerlake.sources.tables import read_table
@@ -195,3 +200,61 @@ SELECT s3_key, s3_bucket, CASE WHEN len(words) = 0 THEN 400 ELSE 200 END AS stat
          lambda e: e.value.L IS NOT NULL AND len(e.value.L) > 0)) AS MAP(VARCHAR, STRUCT(S VARCHAR, L STRUCT(S VARCHAR)[]))) END AS entities
 FROM parts
 """
+
+# Outcome of every admitted event: missing text detection, no words, or a failed
+# extractor reply quarantine it; accepted events get seq = the first free seq plus
+# the event's distance from the smallest event id, and the save clock 2025-07-01.
+DOCUMENT_PROCESSING_BATCH_SQL = f"""
+WITH ev AS ({UPLOAD_EVENT_FILTER_SQL}),
+tok AS (
+  SELECT s3_key, CAST(len(list_filter(COALESCE(blocks, []), lambda x: x.BlockType = 'WORD')) AS INTEGER) AS n_words
+  FROM ocr_responses
+),
+ent AS ({ENTITIES_RESOLVE_SQL}),
+rep AS (
+  SELECT x.s3_key AS xkey, x.response AS xresponse, x.status_code AS xstatus,
+         CASE WHEN json_type(x.vr) = 'OBJECT' THEN json_extract_string(x.vr, '$.s3_key') END AS reply_id,
+         CASE WHEN json_type(x.vr) = 'OBJECT' THEN json_extract_string(x.vr, '$.s3_bucket') END AS reply_bucket,
+         ent.entities AS xentities
+  FROM (SELECT *, CASE WHEN json_valid(response) THEN response END AS vr FROM extractor_responses) x
+  JOIN ent ON ent.s3_key = x.s3_key
+),
+lab AS ({RESPONSE_LABELS_SQL}),
+docs AS (
+  SELECT ev.event_id, ev.key, ev.bucket AS event_bucket, tok.s3_key AS tok_key, COALESCE(tok.n_words, 0) AS n_words,
+         rep.*, lab.category AS label, lab.document_id IS NOT NULL AS has_label,
+         CASE WHEN json_valid(rep.xresponse) THEN rep.xresponse END AS vresp
+  FROM ev LEFT JOIN tok ON tok.s3_key = ev.key LEFT JOIN rep ON rep.xkey = ev.key LEFT JOIN lab ON lab.document_id = ev.key
+),
+judged AS (
+  SELECT *, COALESCE(reply_id, key) AS document_id,
+         CASE WHEN tok_key IS NULL THEN 'no text-detection response'
+              WHEN n_words = 0 THEN 'no words detected'
+              WHEN xresponse IS NULL THEN 'missing reply'
+              WHEN vresp IS NULL THEN 'invalid JSON'
+              WHEN json_type(vresp) <> 'OBJECT' THEN 'reply is not a JSON object'
+              WHEN json_exists(vresp, '$.statusCode')
+                   AND NOT COALESCE(TRY_CAST(json_extract(vresp, '$.statusCode') AS INTEGER) = 200, FALSE)
+                THEN 'error reply, statusCode ' || COALESCE(CAST(TRY_CAST(json_extract(vresp, '$.statusCode') AS INTEGER) AS VARCHAR), 'not a number')
+              WHEN xstatus IS DISTINCT FROM 200 THEN 'status code ' || COALESCE(CAST(xstatus AS VARCHAR), 'missing')
+         END AS reason0
+  FROM docs
+),
+final AS (
+  SELECT *, CASE WHEN reason0 IS NULL AND (document_id IS NULL OR document_id = '') THEN 'missing document id' ELSE reason0 END AS reason
+  FROM judged
+)
+SELECT event_id, key,
+       CASE WHEN reason IS NULL THEN (SELECT MAX(seq) + 1 FROM document_writes) + (event_id - (SELECT MIN(event_id) FROM object_events)) END AS seq,
+       document_id,
+       COALESCE(reply_bucket, event_bucket) AS bucket,
+       COALESCE(xentities, CAST(MAP {{}} AS MAP(VARCHAR, STRUCT(S VARCHAR, L STRUCT(S VARCHAR)[])))) AS entities,
+       CASE WHEN xentities IS NULL OR cardinality(xentities) = 0 THEN 'Uncategorized'
+            WHEN NOT has_label THEN 'Uncategorized'
+            ELSE label END AS category,
+       CASE WHEN reason IS NULL THEN TIMESTAMPTZ '2025-07-01 00:00:00+00' END AS processed_at,
+       n_words,
+       reason IS NULL AS accepted,
+       reason
+FROM final
+"""
