@@ -15,7 +15,7 @@ from ledgerlake.session import work_dir
 from ledgerlake.sources.tables import read_table, stream_table
 from ledgerlake.operators.processing import OUTCOME_COLUMNS
 from ledgerlake.plans.documents import INTAKE_BUCKET
-from ledgerlake.plans.processing import PROCESSING_CLOCK
+from ledgerlake.plans.processing import DOCUMENT_PROCESSING_BATCH_SQL, PROCESSING_CLOCK
 from ledgerlake.streaming import change_capture, change_export, document_processing, summary_refresh
 from ledgerlake.plans.reports import CATEGORY_SPEND_REPORT_SQL
 
@@ -101,3 +101,6 @@ def document_processing_stream(spark: SparkSession, source_dir: str) -> DataFram
     )
     query.awaitTermination()
     return document_processing.processed_outcomes(spark, out).select(*OUTCOME_COLUMNS)
+
+# Over one table file the stream runs one micro-batch, so its numbering equals the batch job's.
+DOCUMENT_PROCESSING_STREAM_SQL = DOCUMENT_PROCESSING_BATCH_SQL
