@@ -102,3 +102,13 @@ def test_report_groups_exact_categories(spark):
     ]
     ranked = analytics.spend_ranking(analytics.category_summary(analytics.spend_amount(df))).collect()
     assert [(r.category, r.rank) for r in ranked] == [("Meals", 1), ("Meals ", 2), ("meals", 3), (None, 4)]
+
+
+def test_result_preview_keeps_top_rows(spark):
+    rows = [(f"d{i}", "b", {"total": lst(str(i))}, f"c{i % 4}", "t", 2025, 1, 1) for i in range(40)]
+    summary = analytics.category_summary(analytics.spend_amount(spark.createDataFrame(rows, LAKE_DDL)))
+    from pyspark.sql import functions as F
+
+    top = analytics.result_preview(summary, 2, [F.col("average_spend").desc()]).collect()
+    assert [r.category for r in top] == ["c3", "c2"]
+    assert analytics.result_preview(summary, 10).count() == 4
