@@ -26,13 +26,17 @@ def word_blocks(blocks: Column) -> Column:
 
 
 def grid_box(left: Column, top: Column, width: Column, height: Column, scale: int = GRID) -> Column:
-    """``[x0, y0, x1, y1]`` on the integer grid, truncated toward zero."""
+    """``[x0, y0, x1, y1]`` on the integer grid, truncated toward zero.
+
+    A corrupt fraction far outside the page gives a null corner instead of failing
+    the job (the cast is a ``try_cast``).
+    """
     s = F.lit(float(scale))
     return F.array(
-        (left * s).cast("int"),
-        (top * s).cast("int"),
-        ((left + width) * s).cast("int"),
-        ((top + height) * s).cast("int"),
+        (left * s).try_cast("int"),
+        (top * s).try_cast("int"),
+        ((left + width) * s).try_cast("int"),
+        ((top + height) * s).try_cast("int"),
     )
 
 

@@ -52,3 +52,10 @@ def test_empty_gate(spark):
 def test_assemble_needs_no_shuffle(spark):
     plan = ocr.ocr_assemble(responses(spark))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_corrupt_box_does_not_fail(spark):
+    # A made-up response with a box fraction far outside the page.
+    rows = [("k", "b", [block("WORD", "X", 1e12, 0.5, 0.1, 0.1)])]
+    out = ocr.bbox_normalize(ocr.ocr_words(spark.createDataFrame(rows, OCR_RESPONSE))).first()
+    assert out.bbox == [None, 500, None, 600]
