@@ -29,9 +29,19 @@ def upload_key(upload_id: Column) -> Column:
     )
 
 
-def upload_admit(requests: DataFrame) -> DataFrame:
-    """One row per upload id: status 200 with an object key, or 400 without a content type."""
+def upload_admit(requests: DataFrame, allowed_types: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per upload id: status 200 with an object key, or 400 without a content type.
+
+    Any non-empty type is accepted by default (image and PDF types are only a hint to
+    the file picker); ``allowed_types`` (for example ``("image/", "application/pdf")``)
+    additionally restricts admission to types starting with one of the prefixes.
+    """
     ok = has_content_type(F.col("content_type"))
+    if allowed_types:
+        typed = F.lit(False)
+        for prefix in allowed_types:
+            typed = typed | F.lower(F.col("content_type")).startswith(prefix.lower())
+        ok = ok & typed
     return requests.dropDuplicates(["upload_id"]).select(
         "upload_id",
         "batch_id",

@@ -29,6 +29,8 @@ def test_admit_and_tally(spark):
     assert admitted["u3"].status == 400
     again = {r.upload_id: r.object_key for r in uploads.upload_admit(df).collect()}
     assert again["u1"] == admitted["u1"].object_key != again["u4"]
+    picky = {r.upload_id: r.status for r in uploads.upload_admit(df, ("application/pdf", "image/")).collect()}
+    assert picky == {"u1": 200, "u2": 400, "u3": 400, "u4": 400}
     tally = {r.batch_id: (r.files, r.succeeded, r.failed) for r in uploads.ingest_tally(df).collect()}
     assert tally == {1: (3, 1, 2), 2: (1, 1, 0)}
 
