@@ -6,9 +6,10 @@ rising ``seq`` and the current table is a query over them.
 
 Skew: failed extractions all save under one key (``unknown``), which can hold a
 large share of all writes.  Per-key work therefore runs as grouped aggregations
-(``min``, ``max_by``), which Spark reduces inside each map task before the shuffle,
-and rows are joined back on ``seq``, which is unique, so no task ever receives a
-whole hot key.
+over narrow columns (``min``/``max`` of ``seq``), which Spark reduces inside each map
+task before the shuffle, and full rows are picked by joining on ``seq``, which is
+unique; ordered per-key work runs over bounded blocks of the sequence.  No task
+ever receives a whole hot key.
 """
 
 from __future__ import annotations
