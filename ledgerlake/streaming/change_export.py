@@ -22,13 +22,18 @@ from ledgerlake.streaming.common import apply_trigger
 DEFAULT_REDELIVERY_WINDOW = "7 days"
 
 
-def exported_lines(changes: DataFrame, redelivery_window: str = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
-    """Lake lines of a change stream, each ``seq`` once."""
-    deduped = (
-        inserts_only(changes)
-        .withWatermark("arrived_at", redelivery_window)
-        .dropDuplicatesWithinWatermark(["seq"])
-    )
+def exported_lines(changes: DataFrame, redelivery_window: str | None = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
+    """Lake lines of a change stream, each ``seq`` once.
+
+    With a ``redelivery_window`` the stream remembers each ``seq`` for that long after
+    its arrival time (bounded state; a change arriving later than the window behind
+    newer ones counts as late).  With ``None`` it remembers every ``seq`` ever
+    exported: exact whatever the delay, with state that grows with the history.
+    """
+    inserts = inserts_only(changes)
+    if redelivery_window is None:
+        return export_lines(inserts.dropDuplicates(["seq"]))
+    deduped = inserts.withWatermark("arrived_at", redelivery_window).dropDuplicatesWithinWatermark(["seq"])
     return export_lines(deduped)
 
 
@@ -36,7 +41,7 @@ def start_change_export(
     changes: DataFrame,
     lake_path: str,
     checkpoint: str,
-    redelivery_window: str = DEFAULT_REDELIVERY_WINDOW,
+    redelivery_window: str | None = DEFAULT_REDELIVERY_WINDOW,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start the export of ``changes`` (a streaming DataFrame) into ``lake_path``."""

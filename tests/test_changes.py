@@ -109,3 +109,13 @@ def test_export_day_is_utc(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert (row.year, row.month, row.day) == (2025, 3, 7)
+
+
+def test_exact_mode_equals_backfill(spark, scratch):
+    source = posixpath.join(scratch, "source")
+    for part, rows in enumerate([ROWS[:4], ROWS[4:]]):
+        frame(spark, rows).coalesce(1).write.parquet(posixpath.join(source, f"part{part}"))
+    lake = posixpath.join(scratch, "lake")
+    stream = spark.readStream.schema(CHANGE_RECORD).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(source)
+    change_export.start_change_export(stream, lake, posixpath.join(scratch, "cp"), redelivery_window=None).awaitTermination()
+    assert read_lines(spark, lake) == expected_lines()
