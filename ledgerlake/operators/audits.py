@@ -19,28 +19,24 @@ from ledgerlake.operators.keyed import current_documents
 def lake_staleness_audit(writes: DataFrame, lines: DataFrame) -> DataFrame:
     """Current documents whose lake copy is missing or carries another category.
 
-    Per document the lake side is reduced to two flags before the join: whether
-    any line exists and whether any line's category differs from the current one
-    (null equals only null).  Lake lines are first reduced to distinct
-    (document, category) pairs, so both sides of the join hold few rows per key.
+    Lake lines are reduced to distinct (document, category) pairs, so every key
+    holds few rows on both sides; the current table (one row per key) is joined to
+    them once, and the result is aggregated on the join key without a further
+    shuffle: no line is ``missing``, any differing category (null equals only
+    null) is ``stale``.
     """
-    current = current_documents(writes).select("document_id", F.col("category").alias("current_category"), F.col("seq").alias("current_seq"))
-    # Distinct (document, category) pairs: a document's repeated lines collapse in
-    # each map task before the shuffle.
-    lake = lines.select("document_id", F.col("category").alias("lake_category")).distinct()
-    flags = (
-        lake.join(current.select("document_id", "current_category"), "document_id")
-        .groupBy("document_id")
-        .agg(F.max(~F.col("lake_category").eqNullSafe(F.col("current_category"))).alias("_differs"))
+    current = current_documents(writes).select(
+        "document_id", F.col("category").alias("current_category"), F.col("seq").alias("current_seq")
     )
-    return (
-        current.join(flags, "document_id", "left")
-        .withColumn(
-            "status",
-            F.when(F.col("_differs").isNull(), F.lit("missing")).when(F.col("_differs"), F.lit("stale")),
-        )
-        .filter(F.col("status").isNotNull())
-        .select("document_id", "status", "current_category", "current_seq")
+    lake = lines.select("document_id", F.col("category").alias("lake_category"), F.lit(True).alias("_present")).distinct()
+    joined = current.join(lake, "document_id", "left")
+    flags = joined.groupBy("document_id", "current_category", "current_seq").agg(
+        F.max(F.coalesce(F.col("_present"), F.lit(False))).alias("_present"),
+        F.max(F.col("_present") & ~F.col("lake_category").eqNullSafe(F.col("current_category"))).alias("_differs"),
+    )
+    status = F.when(~F.col("_present"), F.lit("missing")).when(F.col("_differs"), F.lit("stale"))
+    return flags.withColumn("status", status).filter(F.col("status").isNotNull()).select(
+        "document_id", "status", "current_category", "current_seq"
     )
 
 
