@@ -17,15 +17,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.operators.analytics import category_summary, spend_amount
+from ledgerlake.operators.models import RetryPolicy, call_with_retries
 from ledgerlake.streaming.common import apply_trigger
 
 log = logging.getLogger(__name__)
 
 
-def start_summary_refresh(lines: DataFrame, summary_path: str, checkpoint: str, trigger: dict | None = None, writer=None) -> StreamingQuery:
+#: Serving the summary is retried 3 times, first after 1 s, doubling.
+SERVE_RETRIES = RetryPolicy(retries=3, first_wait=1.0, factor=2.0)
+
+
+def start_summary_refresh(
+    lines: DataFrame,
+    summary_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    writer=None,
+    retry: RetryPolicy = SERVE_RETRIES,
+) -> StreamingQuery:
     """Start refreshing ``summary_path`` from a streaming DataFrame of lake lines.
 
-    ``writer(summary, path)`` replaces the served summary (default: overwrite Parquet).
+    ``writer(summary, path)`` replaces the served summary (default: overwrite Parquet);
+    a failing write is retried under ``retry``, then logged and skipped.
     """
     from ledgerlake.plans.reports import report_write
 
@@ -37,10 +50,9 @@ def start_summary_refresh(lines: DataFrame, summary_path: str, checkpoint: str,
         summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             summary.count()
-            try:
-                write(summary, summary_path)
-            except Exception:
-                log.exception("summary refresh failed in micro-batch %s; the next batch retries", batch_id)
+            _, attempts, error = call_with_retries(lambda: write(summary, summary_path), retry)
+            if error is not None:
+                log.error("summary refresh failed in micro-batch %s after %s attempts: %s", batch_id, attempts, error)
         finally:
             summary.unpersist()
 

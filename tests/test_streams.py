@@ -7,6 +7,7 @@ import random
 from rows import ENTITIES_DDL, lst
 from ledgerlake.operators import analytics, keyed
 from ledgerlake.schemas import DOCUMENT_WRITE, LAKE_RECORD
+from ledgerlake.operators.models import RetryPolicy
 from ledgerlake.streaming import change_capture, summary_refresh
 
 UTC = dt.timezone.utc
@@ -108,8 +109,29 @@ def test_failed_refresh_does_not_stop_stream(spark, scratch):
 
     summary = posixpath.join(scratch, "summary")
     stream = spark.readStream.schema(LAKE_RECORD).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(source)
-    q = summary_refresh.start_summary_refresh(stream, summary, posixpath.join(scratch, "cp"), writer=flaky_writer)
+    no_retry = RetryPolicy(retries=0)
+    q = summary_refresh.start_summary_refresh(stream, summary, posixpath.join(scratch, "cp"), writer=flaky_writer, retry=no_retry)
     q.awaitTermination()
     assert len(calls) == 3
     total = sum(r.transaction_count for r in spark.read.parquet(summary).collect())
     assert total == sum(1 for r in rows if r[0] is not None)
+
+
+def test_failed_refresh_is_retried(spark, scratch):
+    rows = lake_rows(10)
+    source = posixpath.join(scratch, "source")
+    spark.createDataFrame(rows, LAKE_DDL).coalesce(1).write.parquet(posixpath.join(source, "p0"))
+    calls = []
+
+    def flaky_writer(summary, path):
+        calls.append(1)
+        if len(calls) < 3:
+            raise OSError("served store unavailable")
+        summary.write.mode("overwrite").parquet(path)
+
+    summary = posixpath.join(scratch, "summary")
+    stream = spark.readStream.schema(LAKE_RECORD).option("recursiveFileLookup", "true").parquet(source)
+    fast = RetryPolicy(retries=3, first_wait=0.0)
+    summary_refresh.start_summary_refresh(stream, summary, posixpath.join(scratch, "cp"), writer=flaky_writer, retry=fast).awaitTermination()
+    assert len(calls) == 3
+    assert sum(r.transaction_count for r in spark.read.parquet(summary).collect()) == sum(1 for r in rows if r[0] is not None)
