@@ -150,3 +150,14 @@ def test_upsert_applies_latest_writes(spark):
     writes = spark.createDataFrame([(3, "a", "b", None, "Travel", None), (4, "c", "b", None, None, None), (5, "", "b", None, "X", None)], ddl)
     got = sorted((r.document_id, r.seq, r.category) for r in keyed.document_upsert(current, writes).collect())
     assert got == [("a", 3, "Travel"), ("b", 2, "Fuel"), ("c", 4, None)]
+
+
+def test_only_package_modules_ship_by_value():
+    from pyspark import cloudpickle
+
+    from ledgerlake.operators.models import ship_with_tasks
+
+    ship_with_tasks("builtins", "json", "ledgerlake.operators.recognizers")
+    registered = cloudpickle.list_registry_pickle_by_value()
+    assert "ledgerlake.operators.recognizers" in registered
+    assert "builtins" not in registered and "json" not in registered
