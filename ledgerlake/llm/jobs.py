@@ -8,11 +8,14 @@ returns a digest of the result that can be checked or joined back by ``doc_id``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontamination, language_id, mixing, sharding, simhash
+from ledgerlake.llm import decontamination, language_id, mixing, sharding, simhash, token_store, vector_dedup
 from ledgerlake.llm.common import fold
+from ledgerlake.session import work_dir
 from ledgerlake.sources.tables import read_table
 
 #: Shards of equal weight that the sharding job fills.
@@ -66,3 +69,21 @@ def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return sharding.number_within(rows, "shard", ["doc_id", "text_crc32", "size"]).select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"
     )
+
+
+def tokenized_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place, length and checksum of every document in a token store written from all texts.
+
+    The tokenizer is ``word_bpe_49k.json`` in ``tokenizer_dir`` (default: the environment
+    variable TOKENIZER_DIR); token 1 ends each document.
+    """
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    path = work_dir(spark, "token_store", source_dir, fresh=True)
+    token_store.write_tokens(read_table(spark, source_dir, "documents"), path, tokenizer, end_id=1)
+    return token_store.stored_documents(spark, path)
+
+
+def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Direct links and group of near duplicates of every embedding."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, source_dir, "embeddings"))
