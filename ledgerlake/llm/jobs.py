@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontamination, language_id, mixing, sharding, simhash, token_store, vector_dedup
+from ledgerlake.llm import decontamination, language_id, mixing, personal_data, sharding, simhash, token_store, vector_dedup
 from ledgerlake.llm.common import fold
 from ledgerlake.session import work_dir
 from ledgerlake.sources.tables import read_table
@@ -87,3 +87,19 @@ def tokenized_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str
 def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Direct links and group of near duplicates of every embedding."""
     return vector_dedup.near_duplicate_vectors(read_table(spark, source_dir, "embeddings"))
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of the strict kinds and all spans of personal data of every document."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs)
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(joined("base").cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans")
+    )
