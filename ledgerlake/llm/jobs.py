@@ -8,12 +8,15 @@ returns a digest of the result that can be checked or joined back by ``doc_id``.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontamination, language_id, mixing, personal_data, sharding, simhash, token_store, vector_dedup
+from ledgerlake.llm import (
+    context_tree, decontamination, language_id, mixing, personal_data, sharding, simhash, token_store, vector_dedup, word_model,
+)
 from ledgerlake.llm.common import fold
 from ledgerlake.session import work_dir
 from ledgerlake.sources.tables import read_table
@@ -103,3 +106,22 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(joined("base").cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans")
     )
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 probability of every text by the context tree and, to compare, by its single words.
+
+    Both learn from the same nine tenths of the documents.
+    """
+    train = fold("doc_id", 10) != 0
+    texts = read_table(spark, source_dir, "documents").select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+    base, train_tokens = word_model.word_scores(texts, train)
+    tree = context_tree.build_tree(context_tree.count_sequences(texts.where(train)))
+    scored = texts.withColumn("model", context_tree.score_texts(texts, tree)).select(
+        "doc_id", "key", (~train).alias("held_out"), "model.n_words", "model.n_bytes", "model.score"
+    )
+    return scored.join(base, "key").select(
+        "doc_id", "held_out", (F.col("n_words") + 1).alias("n_tokens"), "n_known",
+        F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score",
+        (-F.col("score") * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"),
+    )
