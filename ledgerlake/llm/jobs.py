@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
-    context_tree, decontamination, language_id, mixing, personal_data, sharding, simhash, token_store, vector_dedup, word_model,
+    context_tree, decontamination, language_id, mixing, personal_data, quality, sharding, simhash,
+    token_store, vector_dedup, word_model,
 )
 from ledgerlake.llm.common import fold
 from ledgerlake.session import work_dir
@@ -125,3 +126,8 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score",
         (-F.col("score") * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"),
     )
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of the documents labelled as good, and whether it is kept."""
+    return quality.classify_quality(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
