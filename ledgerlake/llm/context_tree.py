@@ -33,7 +33,7 @@ from ledgerlake.llm.common import word_pieces
 from ledgerlake.operators.models import ship_with_tasks
 
 DEPTH = 5
-TABLE_BYTES = 128 << 20
+TABLE_BYTES = 64 << 20
 #: Bytes of text that are counted or scored at a time.
 BLOCK = 1 << 21
 END = 10
@@ -214,10 +214,12 @@ def weigh(code: np.ndarray, n: np.ndarray) -> ContextTree:
         longer = above
 
     # Downwards: the mix of all estimates on the way to a context.
-    tables, mixed, left, last = [], np.zeros((1, nodes)), np.ones((1, nodes)), np.full((1, nodes), 0.5)
+    ends = np.cumsum([len(t[0]) for t in reversed(tree)])
+    table = np.zeros((max(1, ends[-1]), nodes + 1), np.float16)
+    mixed, left, last = np.zeros((1, nodes)), np.ones((1, nodes)), np.full((1, nodes), 0.5)
     for depth in range(DEPTH + 1):
         size = len(tree[DEPTH - depth][0])
-        table = np.zeros((size, nodes + 1), np.float16)
+        first = ends[depth] - size
         state = [np.zeros((size, nodes), np.float32) for _ in range(3)] if depth < DEPTH else None
         for start, stop in parts(depth):
             up = shorter(depth, start, stop) if depth else np.zeros(stop - start, int)
@@ -232,16 +234,14 @@ def weigh(code: np.ndarray, n: np.ndarray) -> ContextTree:
                 p = one[:, (1 << level) - 1 : (2 << level) - 1]
                 view = logs.reshape(stop - start, 1 << level, 2, -1)
                 view += np.stack([np.log10(1 - p), np.log10(p)], axis=2)[..., None]
-            table[start:stop] = logs
+            table[first + start : first + stop] = logs
             if state is not None:
                 for kept, new in zip(state, (now_mixed, now_left, estimate), strict=True):
                     kept[start:stop] = new
         if state is not None:
             mixed, left, last = state
-        tables.append(table)
-    if not len(tables[0]):
-        tables[0] = np.full((1, nodes + 1), 0.0, np.float16)
-    return ContextTree([t[0] for t in reversed(tree)], np.concatenate(tables), symbol, share)
+        del own_weight[depth]
+    return ContextTree([t[0] for t in reversed(tree)], table, symbol, share)
 
 
 def score_texts(docs: DataFrame, tree: ContextTree, text: str = "text") -> Column:
