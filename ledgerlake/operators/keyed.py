@@ -64,7 +64,7 @@ def latest_per_key(writes: DataFrame, columns: list[str] | None = None) -> DataF
     """
     columns = columns or [c for c in writes.columns if c != "document_id"]
     latest = writes.groupBy("document_id").agg(F.max("seq").alias("seq")).select("seq")
-    return writes.join(latest.hint("shuffle_hash"), "seq", "left_semi").select("document_id", *columns)
+    return writes.join(latest, "seq", "left_semi").select("document_id", *columns)
 
 
 def current_documents(writes: DataFrame) -> DataFrame:
@@ -76,10 +76,12 @@ def document_upsert(current: DataFrame, writes: DataFrame) -> DataFrame:
     """Apply new writes to a current table: per key, the row with the highest ``seq`` wins whole.
 
     ``current`` is a previous result of :func:`current_documents` (it carries ``seq``),
-    so applying a batch costs one pass over the current table and the batch.
+    so applying a batch costs one pass over the current table and the batch.  Writes
+    are told apart by ``seq``: applying a batch again, or one with copies, changes nothing.
     Write the result to a new location; never overwrite the table being read.
     """
-    return current_documents(current.select(*WRITE_COLUMNS).unionByName(writes.select(*WRITE_COLUMNS)))
+    new = writes.select(*WRITE_COLUMNS).dropDuplicates(["seq"]).join(current.select("seq"), "seq", "left_anti")
+    return current_documents(current.select(*WRITE_COLUMNS).unionByName(new))
 
 
 def documents_as_of(writes: DataFrame, as_of: dt.datetime) -> DataFrame:

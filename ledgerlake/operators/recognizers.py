@@ -28,12 +28,16 @@ def _block(kind: str, text: str | None, left: float, top: float, width: float, h
     }
 
 
+#: Characters from which a printable line among binary content counts as text.
+ISOLATED = 8
+
+
 class TextLayerRecognizer:
     """Blocks of the printable text lines of a document.
 
     The whole document is read line by line; lines that are not printable UTF-8
-    text (binary content), isolated printable fragments inside binary content, and
-    lines starting with ``%`` (PDF comments) are skipped.
+    text (binary content), short isolated printable fragments inside binary content,
+    and, in PDF files, comments (lines starting with ``%``) are skipped.
     Each line is ``line_height`` of the page high and each character ``char_width``
     wide, from a ``margin`` at the top left.
     """
@@ -55,18 +59,18 @@ class TextLayerRecognizer:
     def lines(self, content: bytes) -> list[str]:
         """Text lines of the whole document, in order.
 
-        A line counts when it is printable UTF-8 text next to another such line
-        (blank lines ignored): binary content can hold short printable fragments
-        between newline bytes, but not runs of them.
+        A line counts when it is printable UTF-8 text and either next to another such
+        line (blank lines ignored) or at least ``ISOLATED`` characters long: binary content
+        can hold short printable fragments between newline bytes, but hardly longer ones.
         """
         segments = [raw for raw in bytes(content or b"").split(b"\n") if raw.strip()]
         texts = [self._text(raw) for raw in segments]
-        out = []
+        pdf, out = bytes(content or b"").startswith(b"%PDF"), []
         for i, text in enumerate(texts):
             if text is None:
                 continue
-            near = (i > 0 and texts[i - 1] is not None) or (i + 1 < len(texts) and texts[i + 1] is not None)
-            if near and not text.startswith("%"):
+            near = len(text) >= ISOLATED or len(texts) == 1 or (i > 0 and texts[i - 1] is not None) or (i + 1 < len(texts) and texts[i + 1] is not None)
+            if near and not (pdf and text.startswith("%")):
                 out.append(text)
         return out
 

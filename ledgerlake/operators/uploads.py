@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 UPLOAD_PREFIX = "uploads/"
 PDF_TYPE = "application/pdf"
 #: Base64 text: alphabet characters, then at most two ``=`` of padding.
-BASE64_PATTERN = r"^[A-Za-z0-9+/]*={0,2}$"
+BASE64_PATTERN = r"^[A-Za-z0-9+/]*={0,2}\z"
 
 
 def has_content_type(content_type: Column) -> Column:

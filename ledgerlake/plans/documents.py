@@ -82,11 +82,6 @@ def document_record(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def payload_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accepted or rejected bulk upload bodies (storing accepted ones is :func:`store_payloads`)."""
-    return uploads.payload_ingest(read_table(spark, source_dir, "upload_payloads"))
-
-
 # DuckDB statements of the same results, over the input tables registered as views.
 UPLOAD_ADMIT_SQL = """
 SELECT upload_id, batch_id, file_name, content_type,

@@ -42,6 +42,19 @@ def day_range_filter(first: dt.date | None, last: dt.date | None) -> Column:
     return cond
 
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the lake as text ``value``, with the partition columns and whether each is a JSON object."""
+    return spark.read.text(path).withColumn(
+        "readable", F.get_json_object("value", "$").isNotNull() & F.col("value").rlike(r"^\s*\{")
+    )
+
+
+def lake_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """``(line, year, month, day)`` of the lines that :func:`lake_scan` cannot read, to store and look into."""
+    rows = _lines(spark, path).filter(~F.col("readable") & (F.trim("value") != ""))
+    return rows.select(F.col("value").alias("line"), *LAKE_PARTITIONS)
+
+
 def lake_scan(
     spark: SparkSession,
     path: str,
@@ -50,22 +63,24 @@ def lake_scan(
     first_day: dt.date | None = None,
     last_day: dt.date | None = None,
     parse_times: bool = False,
-    mode: str = "DROPMALFORMED",
 ) -> DataFrame:
     """Read the whole lake (or the partition days in a range).
 
     ``schema=None`` infers the schema instead, as an ad-hoc reader would; the
     report and training jobs then check that the paths they need exist.
-    Malformed lines are skipped (``mode``) instead of failing the read.
+    Every line that is a JSON object is one row, whatever columns are read; a value of
+    another type than declared is null.  Other lines are left to :func:`lake_rejects`.
     ``parse_times`` turns ``processed_at`` text into a UTC timestamp.
     """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
     if fmt == "json":
-        df = reader.option("mode", mode).json(path)
+        lines = _lines(spark, path).filter("readable")
+        schema = schema or spark.read.option("mode", "DROPMALFORMED").json(path).schema
+        record = F.from_json("value", T.StructType([f for f in schema if f.name not in lines.columns]))
+        df = lines.withColumn("record", record).select(
+            *(F.col(f.name).cast(f.dataType) if f.name in lines.columns else F.col("record")[f.name].alias(f.name) for f in schema)
+        )
     else:
-        df = reader.format(fmt).load(path)
+        df = (spark.read if schema is None else spark.read.schema(schema)).format(fmt).load(path)
     if first_day is not None or last_day is not None:
         df = df.filter(day_range_filter(first_day, last_day))
     if parse_times and "processed_at" in df.columns:

@@ -18,6 +18,14 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.models import ship_with_tasks
 
 
+def arrow_uri(root: str) -> str:
+    """``root`` as PyArrow names it: ``s3://`` for every kind of S3 address, ``file:///`` for local paths."""
+    scheme, _, rest = root.rpartition("://") if "://" in root else root.rpartition("file:")
+    if not scheme or scheme == "file":
+        return "file:///" + rest.lstrip("/")
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest}"
+
+
 def write_objects(docs: DataFrame, root: str, key: str = "object_key", content: str = "content") -> DataFrame:
     """Lazily write each row's ``content`` to ``root/<key>``; returns ``(key, length)`` per object.
 
@@ -30,7 +38,7 @@ def write_objects(docs: DataFrame, root: str, key: str = "object_key", content:
         import pandas as pd
         import pyarrow.fs as pafs
 
-        fs, base = pafs.FileSystem.from_uri(root if "://" in root else "file://" + root)
+        fs, base = pafs.FileSystem.from_uri(arrow_uri(root))
         for pdf in batches:
             lengths = []
             for name, body in zip(pdf[key], pdf[content]):
@@ -50,5 +58,6 @@ def document_scan(spark: SparkSession, root: str, bucket: str) -> DataFrame:
     """Every file under ``root`` as ``(bucket, key, length, content)``; ``key`` is the path below ``root``."""
     root_path = urlparse(root).path.rstrip("/") + "/"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    key = F.expr(f"substr(path, instr(path, '{root_path}') + {len(root_path)})")
+    below_store = F.regexp_replace("path", "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")  # without scheme and bucket
+    key = F.substring(below_store, len(root_path) + 1, 1 << 30)
     return files.select(F.lit(bucket).alias("bucket"), key.alias("key"), "length", "content")

@@ -18,9 +18,13 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a file stream (new files of the same name pattern are picked up)."""
+    """Read table ``name`` as a file stream, whether it is one file or a folder of part files.
+
+    The last letter stands in brackets to make the location a pattern: a stream reads
+    folders or patterns, and a pattern may match a single file.
+    """
     schema = read_table(spark, source_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(table_path(source_dir, name)[:-1] + "[t]")

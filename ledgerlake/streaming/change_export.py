@@ -4,9 +4,11 @@ Only exact ``INSERT`` changes are exported, each as one lake line with its
 attributes unwrapped, under the UTC day of its arrival.  The file sink commits
 every micro-batch through its metadata log, so a restart from the checkpoint
 neither skips nor repeats a batch, and a micro-batch without inserts writes no
-file.  A redelivered change (same ``seq``) is exported once: duplicates are
-dropped within a redelivery window measured on the arrival time, which bounds
-the state the stream keeps.
+file.  A redelivered change (same ``seq``) is exported once, however late any change
+arrives.
+
+The entities of a line are a nested object, so the lake reads back both as the text
+that was exported and as the entity map that the reports use.
 """
 
 from __future__ import annotations
@@ -19,16 +21,13 @@ from ledgerlake.operators.changes import EXPORT_COLUMNS, export_lines, inserts_o
 from ledgerlake.schemas import EXPORTED_LINE, LAKE_PARTITIONS
 from ledgerlake.streaming.common import apply_trigger
 
-DEFAULT_REDELIVERY_WINDOW = "7 days"
-
 
-def exported_lines(changes: DataFrame, redelivery_window: str | None = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
+def exported_lines(changes: DataFrame, redelivery_window: str | None = None) -> DataFrame:
     """Lake lines of a change stream, each ``seq`` once.
 
-    With a ``redelivery_window`` the stream remembers each ``seq`` for that long after
-    its arrival time (bounded state; a change arriving later than the window behind
-    newer ones counts as late).  With ``None`` it remembers every ``seq`` ever
-    exported: exact whatever the delay, with state that grows with the history.
+    The stream remembers every ``seq`` it exported, in state that grows with the
+    history.  With a ``redelivery_window`` it remembers each for that long after its
+    arrival time, which bounds the state but loses changes that arrive later than that.
     """
     inserts = inserts_only(changes)
     if redelivery_window is None:
@@ -37,17 +36,30 @@ def exported_lines(changes: DataFrame, redelivery_window: str | None = DEFAULT_R
     return export_lines(deduped)
 
 
+def json_lines(lines: DataFrame) -> DataFrame:
+    """Lake lines as JSON text in ``value``, with the entities as a nested object, and the partition columns."""
+    rest = [c for c in lines.columns if c != "entities" and c not in LAKE_PARTITIONS]
+    text = F.to_json(F.struct(*rest))
+    valid = F.get_json_object("entities", "$").isNotNull()
+    entities = F.when(valid, F.col("entities")).otherwise(F.to_json(F.array("entities")).substr(F.lit(2), F.length(F.to_json(F.array("entities"))) - 2))
+    comma = F.when(text == "{}", "").otherwise(",")
+    whole = F.concat(F.expr("substr(line, 1, length(line) - 1)"), comma, F.lit('"entities":'), entities, F.lit("}"))
+    return lines.withColumn("line", text).select(
+        F.when(F.col("entities").isNull(), F.col("line")).otherwise(whole).alias("value"), *LAKE_PARTITIONS
+    )
+
+
 def start_change_export(
     changes: DataFrame,
     lake_path: str,
     checkpoint: str,
-    redelivery_window: str | None = DEFAULT_REDELIVERY_WINDOW,
+    redelivery_window: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start the export of ``changes`` (a streaming DataFrame) into ``lake_path``."""
     writer = (
-        exported_lines(changes, redelivery_window)
-        .writeStream.format("json")
+        json_lines(exported_lines(changes, redelivery_window))
+        .writeStream.format("text")
         .partitionBy(*LAKE_PARTITIONS)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -63,12 +75,12 @@ def change_export_backfill(changes: DataFrame, lake_path: str) -> None:
     """
     # Rebalanced by day: adaptive execution sizes the files of each day folder
     # (splitting a big day, merging small ones) instead of one file per task and day.
-    lines = export_lines(changes.dropDuplicates(["seq"])).hint("rebalance", *LAKE_PARTITIONS)
+    lines = json_lines(export_lines(inserts_only(changes).dropDuplicates(["seq"]))).hint("rebalance", *LAKE_PARTITIONS)
     (
         lines.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*LAKE_PARTITIONS)
-        .json(lake_path)
+        .text(lake_path)
     )
 
 
