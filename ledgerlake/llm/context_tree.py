@@ -37,6 +37,8 @@ TABLE_BYTES = 64 << 20
 #: Bytes of text that are counted or scored at a time.
 BLOCK = 1 << 21
 END = 10
+#: Contexts that are weighed at a time.
+CONTEXTS = 4096
 
 ship_with_tasks(__name__, "ledgerlake.llm.common")
 
@@ -177,19 +179,25 @@ def weigh(code: np.ndarray, n: np.ndarray) -> ContextTree:
         contexts, row = np.unique(code >> np.uint64(8), return_inverse=True)
         tree.append((contexts, row, symbol[(code & np.uint64(255)).astype(int)], n))
 
-    def bit_counts(depth: int, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+    def members(sorted_: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of ``wanted`` in ``sorted_``, and which of ``wanted`` each one holds."""
+        lo, hi = (np.searchsorted(sorted_, wanted, side) for side in ("left", "right"))
+        which = np.repeat(np.arange(len(wanted)), hi - lo)
+        return np.arange(len(which)) - np.repeat(np.cumsum(hi - lo) - hi, hi - lo), which
+
+    def bit_counts(depth: int, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How often each node's bit was 0 and 1, for some contexts of a depth."""
         _, row, next_, n = tree[DEPTH - depth]
-        lo, hi = np.searchsorted(row, [start, stop])
-        dense = np.zeros((stop - start, nodes + 1), np.float32)
-        dense[row[lo:hi] - start, next_[lo:hi]] = n[lo:hi]
-        by_bit = [dense.reshape(stop - start, 1 << level, 2, -1).sum(axis=3) for level in range(bits)]
+        at, which = members(row, contexts)
+        dense = np.zeros((len(contexts), nodes + 1), np.float32)
+        dense[which, next_[at]] = n[at]
+        by_bit = [dense.reshape(len(contexts), 1 << level, 2, -1).sum(axis=3) for level in range(bits)]
         both = np.concatenate(by_bit, axis=1)
         return both[..., 0], both[..., 1]
 
     def parts(depth: int) -> Iterator[tuple[int, int]]:
         size = len(tree[DEPTH - depth][0])
-        yield from ((i, min(i + 8192, size)) for i in range(0, size, 8192))
+        yield from ((i, min(i + CONTEXTS, size)) for i in range(0, size, CONTEXTS))
 
     def shorter(depth: int, start: int, stop: int) -> np.ndarray:
         """The rows of the contexts without their first byte."""
@@ -201,9 +209,9 @@ def weigh(code: np.ndarray, n: np.ndarray) -> ContextTree:
     for depth in range(DEPTH, -1, -1):
         size = len(tree[DEPTH - depth][0])
         above = np.zeros((len(tree[DEPTH - depth + 1][0]), nodes), np.float32) if depth else None
-        own_weight[depth] = np.ones((size, nodes), np.float32) if longer is not None else None
+        own_weight[depth] = np.ones((size, nodes), np.float16) if longer is not None else None
         for start, stop in parts(depth):
-            zeros, ones = bit_counts(depth, start, stop)
+            zeros, ones = bit_counts(depth, np.arange(start, stop))
             total = _log_gamma_half(zeros) + _log_gamma_half(ones) - _log_factorial(zeros + ones)
             if longer is not None:
                 split = longer[start:stop]
@@ -213,34 +221,35 @@ def weigh(code: np.ndarray, n: np.ndarray) -> ContextTree:
                 np.add.at(above, shorter(depth, start, stop), total)
         longer = above
 
-    # Downwards: the mix of all estimates on the way to a context.
+    # Downwards: the mix of all estimates on the way to a context, one part of the tree after the other.
     ends = np.cumsum([len(t[0]) for t in reversed(tree)])
     table = np.zeros((max(1, ends[-1]), nodes + 1), np.float16)
-    mixed, left, last = np.zeros((1, nodes)), np.ones((1, nodes)), np.full((1, nodes), 0.5)
-    for depth in range(DEPTH + 1):
-        size = len(tree[DEPTH - depth][0])
-        first = ends[depth] - size
-        state = [np.zeros((size, nodes), np.float32) for _ in range(3)] if depth < DEPTH else None
-        for start, stop in parts(depth):
-            up = shorter(depth, start, stop) if depth else np.zeros(stop - start, int)
-            zeros, ones = bit_counts(depth, start, stop)
-            visited = zeros + ones > 0  # a node that was never reached has nothing to say
-            estimate = np.where(visited, (ones + 0.5) / (zeros + ones + 1), last[up])
-            weight = np.where(visited, own_weight[depth][start:stop] if depth < DEPTH else 1, 0)
-            now_mixed, now_left = mixed[up] + left[up] * weight * estimate, left[up] * (1 - weight)
-            one = np.clip(now_mixed + now_left * estimate, 1e-9, 1 - 1e-9)
-            logs = np.zeros((stop - start, nodes + 1))
-            for level in range(bits):
-                p = one[:, (1 << level) - 1 : (2 << level) - 1]
-                view = logs.reshape(stop - start, 1 << level, 2, -1)
-                view += np.stack([np.log10(1 - p), np.log10(p)], axis=2)[..., None]
-            table[first + start : first + stop] = logs
-            if state is not None:
-                for kept, new in zip(state, (now_mixed, now_left, estimate), strict=True):
-                    kept[start:stop] = new
-        if state is not None:
-            mixed, left, last = state
-        del own_weight[depth]
+    above = {depth: shorter(depth, 0, len(tree[DEPTH - depth][0])) for depth in range(1, DEPTH + 1)}
+    by_parent = {depth: np.argsort(up, kind="stable") for depth, up in above.items()}
+
+    def mix(depth: int, contexts: np.ndarray, mixed: np.ndarray, left: np.ndarray, last: np.ndarray) -> None:
+        """Fills the rows of ``contexts`` and of all longer ones, from the mix, the weight left and the last estimate above."""
+        zeros, ones = bit_counts(depth, contexts)
+        visited = zeros + ones > 0  # a node that was never reached has nothing to say
+        last = np.where(visited, (ones + 0.5) / (zeros + ones + 1), last)
+        weight = np.where(visited, own_weight[depth][contexts] if depth < DEPTH else 1, 0)
+        mixed, left = mixed + left * weight * last, left * (1 - weight)
+        one = np.clip(mixed + left * last, 1e-9, 1 - 1e-9)
+        logs = np.zeros((len(contexts), nodes + 1))
+        for level in range(bits):
+            p = one[:, (1 << level) - 1 : (2 << level) - 1]
+            view = logs.reshape(len(contexts), 1 << level, 2, -1)
+            view += np.stack([np.log10(1 - p), np.log10(p)], axis=2)[..., None]
+        table[ends[depth] - len(tree[DEPTH - depth][0]) + contexts] = logs
+        if depth < DEPTH:
+            order = by_parent[depth + 1]
+            at, which = members(above[depth + 1][order], contexts)
+            for start in range(0, len(at), CONTEXTS):
+                up = which[start : start + CONTEXTS]
+                mix(depth + 1, order[at[start : start + CONTEXTS]], mixed[up], left[up], last[up])
+
+    if ends[0]:
+        mix(0, np.arange(1), np.zeros((1, nodes)), np.ones((1, nodes)), np.full((1, nodes), 0.5))
     return ContextTree([t[0] for t in reversed(tree)], table, symbol, share)
 
 
