@@ -89,17 +89,20 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
     orders = [counts.reshape((CLASSES,) * ORDER)]
     while orders[-1].ndim > 1:
         orders.append((orders[-1] > 0).sum(axis=0))
-    p = np.full(CLASSES, 1 / CLASSES)
+    p = np.full(CLASSES, 1 / CLASSES, np.float32)
     for n in reversed(orders):
         times = [max(int((n == i).sum()), 1) for i in range(1, 5)]
         y = times[0] / (times[0] + 2 * times[1])
         discount = np.array([0, *(np.clip(i - (i + 1) * y * times[i] / times[i - 1], 0.1, i) for i in (1, 2, 3))])
-        taken = discount[np.minimum(n, 3).astype(np.int8)]
-        total = n.sum(axis=-1, keepdims=True)
-        with np.errstate(invalid="ignore", divide="ignore"):
-            own = (n - taken + taken.sum(axis=-1, keepdims=True) * p) / total
-        p = np.where(total > 0, own, p)
-    return np.log(p).astype(np.float16).ravel()
+        mixed = np.empty(n.shape, np.float32)
+        for part, out in zip(n, mixed, strict=True) if n.ndim > 1 else [(n, mixed)]:  # one first class at a time
+            taken = discount[np.minimum(part, 3)]
+            total = part.sum(axis=-1, keepdims=True)
+            with np.errstate(invalid="ignore", divide="ignore"):
+                own = (part - taken + taken.sum(axis=-1, keepdims=True) * p) / total
+            out[...] = np.where(total > 0, own, p)
+        p = mixed
+    return np.log(p, out=p).astype(np.float16).ravel()
 
 
 def train_quality_model(texts: DataFrame) -> np.ndarray | None:
