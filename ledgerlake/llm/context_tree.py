@@ -34,8 +34,8 @@ from ledgerlake.operators.models import ship_with_tasks
 
 DEPTH = 5
 TABLE_BYTES = 64 << 20
-#: Bytes of text that are counted or scored at a time.
-BLOCK = 1 << 21
+#: Bytes of text that are counted and that are scored at a time.
+COUNTED, SCORED = 1 << 21, 1 << 19
 END = 10
 #: Contexts that are weighed at a time.
 CONTEXTS = 4096
@@ -43,7 +43,7 @@ CONTEXTS = 4096
 ship_with_tasks(__name__, "ledgerlake.llm.common")
 
 
-def text_blocks(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def text_blocks(texts: pa.Array, block_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """``(sequences, owner, words)``: for every byte it and the ``DEPTH`` bytes before it as one
     number (the byte lowest), and its text; and the number of words of each text in the block."""
     parts, owners, size, words = [], [], 0, np.zeros(len(texts), np.int64)
@@ -61,7 +61,7 @@ def text_blocks(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndar
 
     for i, text in enumerate(texts):
         before = bytes([END]) * DEPTH
-        for piece in word_pieces((text or b"").lower(), BLOCK):
+        for piece in word_pieces((text.as_py() or b"").lower(), block_bytes):
             words[i] += len(piece)
             part = before + b"".join(w + b" " for w in piece)
             if len(part) > DEPTH:
@@ -69,7 +69,7 @@ def text_blocks(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndar
                 owners.append(i)
                 size += len(part)
                 before = part[-DEPTH:]
-            if size > BLOCK:
+            if size > block_bytes:
                 yield block()
                 parts, owners, size, words = [], [], 0, np.zeros(len(texts), np.int64)
         parts.append(before + bytes([END]))
@@ -111,7 +111,7 @@ def count_sequences(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-            for sequences, _, _ in text_blocks(batch.column(0).to_pylist()):
+            for sequences, _, _ in text_blocks(batch.column(0), COUNTED):
                 new, n = np.unique(sequences, return_counts=True)
                 codes, place = np.unique(np.r_[codes, new], return_inverse=True)
                 counts = np.bincount(place, np.r_[counts, n]).astype(np.int64)
@@ -259,7 +259,7 @@ def score_texts(docs: DataFrame, tree: ContextTree, text: str = "text") -> Colum
 
     def score(texts: pa.Array) -> pa.Array:
         found, size, words = np.zeros(len(texts)), np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
-        for sequences, owner, counted in text_blocks(texts.to_pylist()):
+        for sequences, owner, counted in text_blocks(texts, SCORED):
             found += np.bincount(owner, shared.value.score(sequences), len(texts))
             size += np.bincount(owner, minlength=len(texts))
             words += counted
