@@ -63,7 +63,7 @@ def text_blocks(texts: pa.Array, block_bytes: int) -> Iterator[tuple[np.ndarray,
         before = bytes([END]) * DEPTH
         for piece in word_pieces((text.as_py() or b"").lower(), block_bytes):
             words[i] += len(piece)
-            part = before + b"".join(w + b" " for w in piece)
+            part = before + b" ".join([*piece, b""])
             if len(part) > DEPTH:
                 parts.append(part)
                 owners.append(i)
@@ -260,7 +260,8 @@ def score_texts(docs: DataFrame, tree: ContextTree, text: str = "text") -> Colum
     def score(texts: pa.Array) -> pa.Array:
         found, size, words = np.zeros(len(texts)), np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
         for sequences, owner, counted in text_blocks(texts, SCORED):
-            found += np.bincount(owner, shared.value.score(sequences), len(texts))
+            different, which = np.unique(sequences, return_inverse=True)  # most of them repeat
+            found += np.bincount(owner, shared.value.score(different)[which], len(texts))
             size += np.bincount(owner, minlength=len(texts))
             words += counted
         return pa.StructArray.from_arrays([pa.array(words), pa.array(size), pa.array(found)], ["n_words", "n_bytes", "score"])
