@@ -146,13 +146,35 @@ def vendor_name(lines: DataFrame) -> Column:
     return F.when(name == "", F.lit(None)).otherwise(name)
 
 
+def rank_within(rows: DataFrame, group: str, order: list[Column], name: str = "rank") -> DataFrame:
+    """``rows`` with their place (from 1) in ``order`` within each ``group``; null is a group too.
+
+    A group of any size is ranked by many tasks: the rows are dealt into ranges of
+    (group, order), ranked within each range, and the sizes of the group's earlier
+    ranges are added.  The dealt rows are checkpointed, so both steps see the same ranges.
+    """
+    dealt = rows.repartitionByRange(F.col(group), *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = (
+        dealt.groupBy(group, "_range")
+        .agg(F.count(F.lit(1)).alias("_size"))
+        .select(F.col(group).alias("_group"), F.col("_range").alias("_of"), F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_ahead"))
+    )
+    placed = dealt.withColumn(name, F.row_number().over(Window.partitionBy(group, "_range").orderBy(*order)))
+    return (
+        placed.join(ahead, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_range") == F.col("_of")))
+        .withColumn(name, (F.col(name) + F.col("_ahead")).cast("int"))
+        .select(*rows.columns, name)
+    )
+
+
 def vendor_spend_report(lines: DataFrame) -> DataFrame:
     """Per category and vendor: receipts, total and average spend, and the vendor's rank
     by total spend within its category (ties by vendor name, null last).
 
     Lines are first reduced to one row per (category, vendor) by a partial
-    aggregation, so the ranking window only sees those rows: a hot vendor or a
-    large category never becomes one window partition of raw lines.
+    aggregation, then ranked by :func:`rank_within`, so neither a hot vendor nor a
+    category with very many vendors lands in one task.
     """
     per_vendor = (
         spend_amount(lines)
@@ -164,8 +186,7 @@ def vendor_spend_report(lines: DataFrame) -> DataFrame:
             F.avg(F.col("total_amount_float").cast("double")).alias("average_spend"),
         )
     )
-    order = Window.partitionBy("category").orderBy(F.col("total_spend").desc(), F.col("vendor").asc_nulls_last())
-    return per_vendor.withColumn("rank", F.row_number().over(order))
+    return rank_within(per_vendor, "category", [F.col("total_spend").desc(), F.col("vendor").asc_nulls_last()])
 
 
 def monthly_category_trend(lines: DataFrame) -> DataFrame:

@@ -1,16 +1,13 @@
-"""Entity extraction from token documents (words and their grid boxes).
+"""Entity extraction from token documents (words and their grid boxes) with a model.
 
-Two extractors share one output shape, an entity map of ``company``, ``total`` and
-``address`` lists:
+:func:`model_extract` runs a user model through :func:`ledgerlake.operators.models.run_model`;
+its JSON reply is read like any extractor reply and gives an entity map.
 
-* :func:`layout_extract`, the built-in rules, computed per document with array
-  functions (no shuffle, no Python): words are grouped into lines by vertical
-  position, the first line is the company (a leading ``RECEIPT`` heading is
-  skipped), the next line the address, and the total is the tokens after
-  ``TOTAL`` on the last line that has one (a ``SUB TOTAL`` line does not count).
-  These are simple layout heuristics, not a trained model.
-* :func:`model_extract`, a user model run by :func:`ledgerlake.operators.models.run_model`;
-  its JSON reply is read like any extractor reply.
+:func:`layout_model` is the built-in model: words are grouped into lines by vertical
+position, the first line is the company (a leading ``RECEIPT`` heading is skipped), the
+next line the address, and the total is the tokens after ``TOTAL`` on the last line that
+has one (a ``SUB TOTAL`` line does not count).  These are simple layout heuristics, not a
+trained model.
 
 Documents without words get status 400 and are not extracted.
 """
@@ -26,66 +23,47 @@ from pyspark.sql import types as T
 
 from ledgerlake.operators.entities import resolve_entities
 from ledgerlake.operators.models import RetryPolicy, run_model
-from ledgerlake.schemas import ENTITIES
-
-_STEPS = [
-    ("_c", "transform(bboxes, b -> (get(b, 1) + get(b, 3)) / 2.0)"),
-    ("_h", "transform(bboxes, b -> get(b, 3) - get(b, 1))"),
-    (
-        "_brk",
-        "transform(_c, (c, i) -> i = 0 OR abs(c - get(_c, i - 1)) > 0.5 * greatest(get(_h, i), get(_h, i - 1), 1))",
-    ),
-    ("_line", "transform(_brk, (x, i) -> size(filter(slice(_brk, 1, i + 1), y -> y)) - 1)"),
-    (
-        "_lines",
-        "IF(size(words) = 0, array(), transform(sequence(0, array_max(_line)), "
-        "k -> filter(transform(words, (w, i) -> IF(get(_line, i) = k, w, NULL)), x -> x IS NOT NULL)))",
-    ),
-    ("_upper", "transform(_lines, l -> transform(l, t -> upper(t)))"),
-    ("_skip", "IF(size(_lines) > 0 AND array_join(get(_upper, 0), ' ') = 'RECEIPT', 1, 0)"),
-    (
-        "_tl",
-        "array_max(transform(_upper, (l, k) -> IF(array_position(l, 'TOTAL') > 0 AND "
-        "NOT coalesce(get(l, CAST(array_position(l, 'TOTAL') AS INT) - 2) = 'SUB', false), k, -1)))",
-    ),
-    ("_tp", "IF(_tl >= 0, CAST(array_position(get(_upper, _tl), 'TOTAL') AS INT), 0)"),
-    ("_company", "get(_lines, _skip)"),
-    ("_address", "get(_lines, _skip + 1)"),
-    ("_total", "IF(_tl >= 0, slice(get(_lines, _tl), _tp + 1, size(get(_lines, _tl)) - _tp), NULL)"),
-]
-
-
-def _as_entity(tokens: str) -> str:
-    return f"struct(CAST(NULL AS STRING) AS S, transform({tokens}, t -> struct(t AS S)) AS L)"
-
-
-_ENTITY_MAP = (
-    "map_from_entries(filter(array("
-    + ", ".join(f"struct('{name}' AS key, {_as_entity('_' + name)} AS value)" for name in ("company", "total", "address"))
-    + "), e -> e.value.L IS NOT NULL AND size(e.value.L) > 0))"
-)
-
-
-def layout_entities(docs: DataFrame) -> DataFrame:
-    """Add ``entities`` from the built-in layout rules (``docs`` has ``words`` and ``bboxes``)."""
-    staged = docs
-    for name, expr in _STEPS:
-        staged = staged.withColumn(name, F.expr(expr))
-    return staged.withColumn("entities", F.expr(_ENTITY_MAP).cast(ENTITIES)).drop(*[n for n, _ in _STEPS])
 
 
-def layout_extract(token_docs: DataFrame) -> DataFrame:
-    """``(s3_key, s3_bucket, status, entities)`` per token document, by the layout rules."""
-    n = F.coalesce(F.size("words"), F.lit(0))
-    status = F.when(n == 0, F.lit(400)).otherwise(F.lit(200))
-    extracted = layout_entities(token_docs.withColumn("status", status))
-    return extracted.select(
-        "s3_key", "s3_bucket", "status", F.when(F.col("status") == 200, F.col("entities")).alias("entities")
-    )
+def _lines(words: list, bboxes: list) -> list[list[str]]:
+    """The words by line: a new line starts where the middle of a box moves by over half a box height."""
+    lines: list[list[str]] = []
+    middle = height = None
+    for word, (_, top, _, bottom) in zip(words, bboxes):
+        known = top is not None and bottom is not None
+        last, middle = middle, (top + bottom) / 2 if known else None
+        last_height, height = height, bottom - top if known else None
+        moved = None not in (last, middle) and abs(middle - last) > 0.5 * max(height, last_height, 1)
+        if not lines or moved:
+            lines.append([])
+        if word is not None:
+            lines[-1].append(word)
+    return lines
+
+
+def layout_entities(words: list, bboxes: list) -> dict:
+    """The reply of the layout rules: the entities that were found, each a list of tokens."""
+    lines = _lines(words, bboxes)
+    total = []
+    for line in lines:
+        upper = [token.upper() for token in line]
+        at = upper.index("TOTAL") if "TOTAL" in upper else -1
+        if at == 0 or at > 0 and upper[at - 1] != "SUB":
+            total = line[at + 1 :]
+    if lines and " ".join(lines[0]).upper() == "RECEIPT":
+        lines = lines[1:]
+    company, address = (lines + [[], []])[:2]
+    found = {"company": company, "total": total, "address": address}
+    return {"entities": {name: tokens for name, tokens in found.items() if tokens}}
+
+
+def layout_model() -> Callable:
+    """Factory of the built-in layout model."""
+    return layout_entities
 
 
 class _JsonReplies:
-    """Wraps a model so that its reply is JSON text; input arrays become lists."""
+    """Wraps a model so that its reply is JSON text; input arrays become lists, missing words and corners None."""
 
     def __init__(self, factory: Callable[[], Callable]):
         self.factory = factory
@@ -94,7 +72,8 @@ class _JsonReplies:
         model = self.factory()
 
         def reply(words, bboxes):
-            out = model([str(w) for w in words], [[int(v) for v in b] for b in bboxes])
+            boxes = [[None if v is None or v != v else int(v) for v in box] for box in bboxes]
+            out = model([None if w is None else str(w) for w in words], boxes)
             return out if isinstance(out, str) else json.dumps(out)
 
         return reply
@@ -118,3 +97,10 @@ def model_extract(token_docs: DataFrame, factory: Callable[[], Callable], policy
         F.when(F.col("_empty"), F.lit(400)).when(F.col("error").isNotNull(), F.lit(500)).otherwise(F.lit(200)).alias("status"),
         entities.alias("entities"),
     )
+
+
+def layout_extract(token_docs: DataFrame) -> DataFrame:
+    """``(s3_key, s3_bucket, status, entities)`` per token document, by the built-in layout model."""
+    # The rules fail on the same input every time, so a retry would only wait.
+    extracted = model_extract(token_docs, layout_model, RetryPolicy(retries=0))
+    return extracted.select("s3_key", "s3_bucket", "status", "entities")

@@ -2,9 +2,9 @@
 
 A model is given as a *factory*, a picklable callable that returns the model; each
 task calls it once and then scores its rows in Arrow batches through
-``mapInPandas``.  A call that raises is retried with exponential back-off
-(6 retries, first wait 2 s, doubling, by default); when every attempt fails the
-row keeps its input, a null output, the number of attempts and the error text, so
+``mapInPandas``.  Calls that raise are retried with exponential back-off (6 retries,
+first wait 2 s, doubling, by default), all failed rows of a batch together, so a batch
+waits once however many of its rows fail; when every attempt fails the row keeps its input, a null output, the number of attempts and the error text, so
 one bad document never fails the job or its neighbours.  Split accepted and failed
 rows only after the output is written (see :mod:`ledgerlake.operators.quarantine`),
 so the model runs once per document.
@@ -61,6 +61,27 @@ def call_with_retries(fn: Callable[[], object], policy: RetryPolicy, sleep: Call
             sleep(waits[attempt - 1])
 
 
+def score_rows(
+    model: Callable, rows: list[tuple], policy: RetryPolicy, sleep: Callable[[float], None] = time.sleep
+) -> list[tuple[object, int, str | None]]:
+    """``(result, attempts, error)`` of ``model(*row)`` for every row; the failed rows are retried after a shared wait."""
+    outcomes: list = [None] * len(rows)
+    pending = list(range(len(rows)))
+    for attempt, wait in enumerate([*policy.waits(), None], start=1):
+        failed = []
+        for i in pending:
+            try:
+                outcomes[i] = (model(*rows[i]), attempt, None)
+            except Exception as exc:
+                outcomes[i] = (None, attempt, f"{type(exc).__name__}: {exc}")
+                failed.append(i)
+        if not failed or wait is None:
+            break
+        pending = failed
+        sleep(wait)
+    return outcomes
+
+
 def run_model(
     df: DataFrame,
     factory: Callable[[], Callable],
@@ -92,20 +113,14 @@ def run_model(
 
         model = None
         for pdf in batches:
-            outs, attempts, errors = [], [], []
-            for i in range(len(pdf)):
-                if skip is not None and bool(pdf[skip].iat[i]):
-                    outs.append(None)
-                    attempts.append(0)
-                    errors.append(None)
-                    continue
-                if model is None:
-                    model = factory()
-                args = [pdf[c].iat[i] for c in inputs]
-                result, n, err = call_with_retries(lambda: model(*args), policy)
-                outs.append(result)
-                attempts.append(n)
-                errors.append(err)
+            wanted = [i for i in range(len(pdf)) if skip is None or not bool(pdf[skip].iat[i])]
+            if wanted and model is None:
+                model = factory()
+            outcomes = [(None, 0, None)] * len(pdf)
+            scored = score_rows(model, [tuple(pdf[c].iat[i] for c in inputs) for i in wanted], policy)
+            for i, outcome in zip(wanted, scored):
+                outcomes[i] = outcome
+            outs, attempts, errors = ([outcome[k] for outcome in outcomes] for k in range(3))
             yield pdf.assign(
                 **{output: pd.Series(outs, index=pdf.index, dtype=object)},
                 attempts=pd.Series(attempts, index=pdf.index, dtype="int32"),

@@ -101,7 +101,7 @@ def failure_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def entity_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Entities of every text-detection response by the built-in layout rules."""
+    """Entities of every text-detection response by the built-in layout model."""
     return extraction.layout_extract(ocr.ocr_assemble(read_table(spark, source_dir, "ocr_responses")))
 
 

@@ -84,15 +84,16 @@ SUMMARY_REFRESH_STREAM_SQL = CATEGORY_SPEND_REPORT_SQL
 
 
 def document_processing_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Process the notification stream into stored records; return every event's outcome."""
+    """Process the notification stream into the keyed table; return every event's outcome."""
     root = work_dir(spark, "streams/document_processing", source_dir)
     out = posixpath.join(root, "out")
+    writes = read_table(spark, source_dir, "document_writes")
     processor = document_processing.DocumentProcessing(
         out,
         read_table(spark, source_dir, "ocr_responses"),
         read_table(spark, source_dir, "extractor_responses"),
         read_table(spark, source_dir, "classifier_responses"),
-        read_table(spark, source_dir, "document_writes"),
+        writes,
         INTAKE_BUCKET,
         clock=lambda: PROCESSING_CLOCK,
     )
@@ -100,6 +101,7 @@ def document_processing_stream(spark: SparkSession, source_dir: str) -> DataFram
         stream_table(spark, source_dir, "object_events"), processor, posixpath.join(root, "checkpoint")
     )
     query.awaitTermination()
+    document_processing.save_current_table(spark, out, writes)
     return document_processing.processed_outcomes(spark, out).select(*OUTCOME_COLUMNS)
 
 # Over one table file the stream runs one micro-batch, so its numbering equals the batch job's.

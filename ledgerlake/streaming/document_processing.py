@@ -8,6 +8,8 @@ overwrite mode, and a one-row ledger of the highest sequence number it used.
 New sequence numbers start after the earlier writes and the ledgers of batches
 before ``b`` only, so a replayed batch after a failure produces the same
 numbering and overwrites its own output: restarts neither lose nor repeat work.
+A notification delivered again in a later batch is not processed again: the stream
+remembers every event id, in state that grows with the history.
 """
 
 from __future__ import annotations
@@ -60,6 +62,13 @@ class DocumentProcessing:
         return self._base if top is None else max(self._base, int(top) + 1)
 
     def process(self, events: DataFrame, batch_id: int) -> None:
+        events = events.persist()  # read twice; the stream's duplicates are looked up once
+        try:
+            self._process(events, batch_id)
+        finally:
+            events.unpersist()
+
+    def _process(self, events: DataFrame, batch_id: int) -> None:
         spark = events.sparkSession
         base = self._seq_base(spark, batch_id)
         low = events.agg(F.min("event_id")).first()[0]
@@ -83,8 +92,8 @@ class DocumentProcessing:
 
 
 def start_document_processing(events: DataFrame, processor: DocumentProcessing, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start processing a streaming DataFrame of storage notifications."""
-    writer = events.writeStream.foreachBatch(processor.process).option("checkpointLocation", checkpoint)
+    """Start processing a streaming DataFrame of storage notifications, each event id once."""
+    writer = events.dropDuplicates(["event_id"]).writeStream.foreachBatch(processor.process).option("checkpointLocation", checkpoint)
     return apply_trigger(writer, trigger).start()
 
 
@@ -97,3 +106,14 @@ def processed_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def current_table(spark: SparkSession, root: str, writes: DataFrame) -> DataFrame:
     """The keyed table after the stream's writes: earlier writes plus accepted outcomes."""
     return current_documents(writes.unionByName(processing.new_writes(processed_outcomes(spark, root))))
+
+
+def save_current_table(spark: SparkSession, root: str, writes: DataFrame) -> DataFrame:
+    """Write :func:`current_table` to ``root/current`` and return it as stored.
+
+    Run it after a stream has stopped, or as often as readers need a fresh table: saving
+    the whole table in every micro-batch would cost a pass over it each time.
+    """
+    path = posixpath.join(root, "current")
+    current_table(spark, root, writes).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -6,7 +6,7 @@ import pytest
 
 import flaky_models
 from ledgerlake.operators import extraction, ocr, quarantine
-from ledgerlake.operators.models import RetryPolicy, call_with_retries
+from ledgerlake.operators.models import RetryPolicy, call_with_retries, score_rows
 
 FAST = RetryPolicy(retries=6, first_wait=0.0, factor=2.0)
 
@@ -28,6 +28,22 @@ def test_retry_policy_waits():
     assert (result, n) == (None, 3) and err.startswith("ZeroDivisionError")
 
 
+def test_failed_rows_of_a_batch_share_their_waits():
+    calls = []
+
+    def model(number):
+        calls.append(number)
+        if number < 10 or calls.count(number) < 2:
+            raise RuntimeError("busy")
+        return number
+
+    waits = []
+    got = score_rows(model, [(n,) for n in range(12)], RetryPolicy(retries=3, first_wait=1.0), sleep=waits.append)
+    assert waits == [1.0, 2.0, 4.0]
+    assert got[10:] == [(10, 2, None), (11, 2, None)]
+    assert got[:10] == [(None, 4, "RuntimeError: busy")] * 10
+
+
 def token_docs(spark):
     rows = [
         ("k1", "b", ["ACME", "TOTAL", "5.00"], [[0, 0, 10, 10]] * 3),
@@ -113,6 +129,14 @@ def test_layout_rules(spark, lines, company, address, total):
     assert (tokens("company"), tokens("address"), tokens("total")) == (company, address, total)
 
 
+def test_layout_rules_with_missing_words_and_corners(spark):
+    rows = [("a", "b", ["ACME", None, "TOTAL", "5"], [[0, 0, 9, 9], [0, None, 9, 9], [0, 50, 9, 59], [9, 50, 9, 59]]), ("e", "b", [], []), ("n", "b", [None], [[0, 0, 9, 9]])]
+    df = spark.createDataFrame(rows, "s3_key string, s3_bucket string, words array<string>, bboxes array<array<int>>")
+    got = {r.s3_key: (r.status, r.entities and {k: [i.S for i in v.L] for k, v in r.entities.items()}) for r in extraction.layout_extract(df).collect()}
+    # A box without corners starts no line, and neither does the one after it.
+    assert got == {"a": (200, {"company": ["ACME", "TOTAL", "5"], "total": ["5"]}), "e": (400, None), "n": (200, {})}
+
+
 def test_model_categorize(spark):
     from ledgerlake.operators.categorize import model_categorize
 
