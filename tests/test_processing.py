@@ -56,6 +56,28 @@ def test_stream_equals_batch(spark, data_dir, scratch):
     assert got == want
 
 
+def test_events_delivered_again_in_later_batches(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    events, ocr, ext, cls, writes = tables(spark, folder)
+    batch = run_document_processing(spark, events, ocr, ext, cls, writes, posixpath.join(scratch, "batch"), now=PROCESSING_CLOCK)
+    # Three deliveries in event order; each repeats everything delivered before it.
+    bounds = [r[0] for r in events.select(F.percentile("event_id", F.array(F.lit(0.33), F.lit(0.66), F.lit(1.0)))).collect()][0]
+    source, root = posixpath.join(scratch, "source"), posixpath.join(scratch, "stream")
+    for bound in bounds:
+        events.where(F.col("event_id") <= bound).coalesce(1).write.mode("append").parquet(source)
+        # The job starts anew for every delivery and goes on from its checkpoint.
+        processor = document_processing.DocumentProcessing(root, ocr, ext, cls, writes, "receipts-intake-7f3a", clock=lambda: PROCESSING_CLOCK)
+        stream = spark.readStream.schema(events.schema).parquet(source)
+        document_processing.start_document_processing(stream, processor, posixpath.join(scratch, "cp")).awaitTermination()
+    cols = ["event_id", "key", "document_id", "category", "accepted", "reason"]
+    outcomes = document_processing.processed_outcomes(spark, root)
+    assert outcomes.select("seq").where("seq IS NOT NULL").distinct().count() == outcomes.where("accepted").count()
+    assert sorted(map(tuple, outcomes.select(*cols).collect()), key=repr) == sorted(map(tuple, batch.select(*cols).collect()), key=repr)
+    saved = document_processing.save_current_table(spark, root, writes).select("document_id", "category", "bucket")
+    current = spark.read.parquet(posixpath.join(scratch, "batch", "current")).select("document_id", "category", "bucket")
+    assert sorted(map(tuple, saved.collect()), key=repr) == sorted(map(tuple, current.collect()), key=repr)
+
+
 def test_later_event_wins_the_keyed_save(spark, scratch):
     import datetime as dt
 
