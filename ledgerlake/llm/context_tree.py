@@ -9,10 +9,13 @@ is its log10 probability; divided by its bytes it is the code length per byte.
 A text is read as its words, A-Z as a-z, each followed by a space, and an end mark.  So
 the score is a probability of the same words that a word model would score.
 
-Counting covers the whole training text; only the counts of different byte sequences
-are shuffled.  The model is a table with one distribution of the next byte for each
-context, at most ``TABLE_BYTES`` large: with more contexts than fit, the rarest are left
-to their shorter ones.  A context that never occurred is left to its shorter one too.
+Every context that occurs in the training text is kept, however many there are.  The tree
+is a table of byte sequences, split over tasks by the ``SPLIT`` bytes before the last one;
+each task weighs the subtrees of its contexts.  Only the sums for contexts shorter than
+that, of which there are few in any amount of text, meet on the driver.  The sequences of
+the texts to score are counted along, 0 times, so each finds its longest known context in
+its own task.  The scores of up to ``BROADCAST_SEQUENCES`` sequences are sent to all tasks;
+more are joined with the different sequences of each block of texts.
 
 Defined results: null and empty texts consist of the end mark; without training text
 every byte is equally likely.
@@ -22,10 +25,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,12 +36,15 @@ from ledgerlake.llm.common import word_pieces
 from ledgerlake.operators.models import ship_with_tasks
 
 DEPTH = 5
-TABLE_BYTES = 64 << 20
+SPLIT = 3
 #: Bytes of text that are counted and that are scored at a time.
 COUNTED, SCORED = 1 << 21, 1 << 19
 END = 10
-#: Contexts that are weighed at a time.
-CONTEXTS = 4096
+#: Sequences that are weighed at a time, unless one subtree has more.
+WEIGHED = 1 << 18
+BROADCAST_SEQUENCES = 4_000_000
+#: Bytes of text that are joined with their scores at a time.
+JOINED = 1 << 25
 
 ship_with_tasks(__name__, "ledgerlake.llm.common")
 
@@ -78,46 +84,21 @@ def text_blocks(texts: pa.Array, block_bytes: int) -> Iterator[tuple[np.ndarray,
         yield block()
 
 
-@dataclass
-class ContextTree:
-    """``table[row, symbol]`` is the log10 probability of the next byte; ``codes[d]`` are the known contexts of depth d."""
-
-    codes: list[np.ndarray]
-    table: np.ndarray
-    symbol: np.ndarray
-    #: Log10 of the share that a byte has in its symbol: 0, or less for the bytes that never occurred.
-    share: np.ndarray
-
-    def score(self, sequences: np.ndarray) -> np.ndarray:
-        """The log10 probability of the lowest byte of each sequence, given the others."""
-        context = sequences >> np.uint64(8)
-        row, open_, first = np.zeros(len(sequences), np.int64), np.arange(len(sequences)), len(self.table)
-        for depth in range(DEPTH, 0, -1):  # the deepest known context; row 0 is the empty one
-            known = self.codes[depth]
-            first -= len(known)
-            if len(known):
-                wanted = context[open_] & np.uint64((1 << 8 * depth) - 1)
-                place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-                found = known[place] == wanted
-                row[open_[found]] = first + place[found]
-                open_ = open_[~found]
-        byte = (sequences & np.uint64(255)).astype(np.int64)
-        return self.table[row, self.symbol[byte]] + self.share[byte]
-
-
-def count_sequences(texts: DataFrame) -> DataFrame:
-    """``(code, n)``: how often each sequence of ``DEPTH + 1`` bytes occurs in ``texts(text)``."""
+def count_sequences(texts: DataFrame, train: Column) -> DataFrame:
+    """``(code, n)``: every sequence of ``DEPTH + 1`` bytes in ``texts(text)``, and how often it occurs in the ``train`` rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-            for sequences, _, _ in text_blocks(batch.column(0), COUNTED):
-                new, n = np.unique(sequences, return_counts=True)
-                codes, place = np.unique(np.r_[codes, new], return_inverse=True)
-                counts = np.bincount(place, np.r_[counts, n]).astype(np.int64)
+            trained = batch.column(1)
+            for times, rows in ((1, trained), (0, pc.invert(trained))):
+                for sequences, _, _ in text_blocks(batch.column(0).filter(rows), COUNTED):
+                    new, n = np.unique(sequences, return_counts=True)
+                    codes, place = np.unique(np.r_[codes, new], return_inverse=True)
+                    counts = np.bincount(place, np.r_[counts, n * times]).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int64)), pa.array(counts)], names=["code", "n"])
 
-    rows = texts.select(F.col("text").cast("binary")).mapInArrow(count, "code long, n long")
+    rows = texts.select(F.col("text").cast("binary"), F.coalesce(train, F.lit(False))).mapInArrow(count, "code long, n long")
     return rows.groupBy("code").agg(F.sum("n").alias("n"))
 
 
@@ -136,134 +117,145 @@ def _log_factorial(n: np.ndarray) -> np.ndarray:
     return np.where(n < 16, exact[np.minimum(n, 15).astype(int)], series)
 
 
-def build_tree(counts: DataFrame) -> ContextTree:
-    """The weighted tree from :func:`count_sequences`."""
-    counts = counts.checkpoint()
-    context = F.shiftright("code", 8)
-    contexts = counts.groupBy(context.alias("context")).agg(F.sum("n").alias("n"))
-    levels = contexts.groupBy(F.floor(F.log2("n")).alias("level")).count().orderBy(F.desc("level")).collect()  # at most 63
-    least, room = 0, TABLE_BYTES // (2 * 256)
-    for level, n in levels:
-        room -= n
-        if room < 0:
-            least = 2 ** (level + 1)
-            break
-    if least:  # contexts rarer than this share one, marked by a byte that no text has
-        frequent = contexts.where(F.col("n") >= least).select(F.col("context"), F.lit(True).alias("frequent"))
-        shared = F.col("code").bitwiseAND((1 << 8 * DEPTH) - 1).bitwiseOR(255 << 8 * DEPTH)
-        counts = (
-            counts.join(frequent, context == F.col("context"), "left")
-            .groupBy(F.when(F.col("frequent"), F.col("code")).otherwise(shared).alias("code"))
-            .agg(F.sum("n").alias("n"))
-        )
-    table = counts.toArrow()
-    return weigh(table["code"].to_numpy().astype(np.uint64), table["n"].to_numpy().astype(np.float64))
-
-
-def weigh(code: np.ndarray, n: np.ndarray) -> ContextTree:
-    """The tree for byte sequences and their counts.
+def _shorten(nodes: np.ndarray, depth: int) -> np.ndarray:
+    """The same nodes under the last ``depth`` bytes of their contexts."""
+    return nodes & np.int64((1 << 8 * depth + 16) - 1)
+
+
+def _climb(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray, depths: range):
+    """``(nodes, zeros, ones, total, steps)`` at the last of ``depths``, from the entries below the first.
+
+    A node is a context and, in its lowest 16 bits, a place in the binary tree of symbols.
+    ``longer`` is the log weight of each entry's text under longer contexts.  A step has each
+    entry's place at that depth, and there the counts of both bits and the weight of the
+    context's own estimate against those of its longer contexts.
+    """
+    steps = []
+    for depth in depths:
+        nodes, place = np.unique(_shorten(nodes, depth), return_inverse=True)
+        zeros, ones, longer = (np.bincount(place, x, len(nodes)) for x in (zeros, ones, longer))
+        own = _log_gamma_half(zeros) + _log_gamma_half(ones) - _log_factorial(zeros + ones)
+        if depth == DEPTH:
+            weight, longer = np.ones(len(nodes)), own
+        else:
+            weight = 1 / (1 + np.exp(np.clip(longer - own, -80, 80)))
+            longer = np.logaddexp(own, longer) - math.log(2)
+        steps.append((place, zeros, ones, weight))
+    return nodes, zeros, ones, longer, steps
+
+
+def _descend(steps: list, mixed: np.ndarray, left: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The mix of estimates, the weight left and the last estimate for each entry that :func:`_climb` began with."""
+    for place, zeros, ones, weight in reversed(steps):
+        visited = zeros + ones > 0  # a node that was never reached has nothing to say
+        last = np.where(visited, (ones + 0.5) / (zeros + ones + 1), last)
+        weight = np.where(visited, weight, 0)
+        mixed, left = mixed + left * weight * last, left * (1 - weight)
+        mixed, left, last = mixed[place], left[place], last[place]
+    return mixed, left, last
+
+
+def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sequences and counts of a task, some whole subtrees at a time."""
+    parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
+    if not parts:
+        return
+    code, n = (np.concatenate(x) for x in zip(*parts, strict=True))
+    root = code >> 8 & (1 << 8 * SPLIT) - 1
+    order = np.argsort(root, kind="stable")
+    first = np.flatnonzero(np.diff(root[order], prepend=-1))
+    cuts = first[np.flatnonzero(np.diff(first // WEIGHED, prepend=-1))]
+    for rows in np.split(order, cuts[1:]):
+        yield code[rows], n[rows]
+
+
+def sequence_scores(counts: DataFrame) -> DataFrame:
+    """``(code, score)``: the log10 probability of the last byte of each sequence of :func:`count_sequences`, given the others.
 
     A byte's symbol is its place in the alphabet, and its bits are the path to it in a
     binary tree, whose nodes are numbered level by level.
     """
-    seen = np.unique(code & np.uint64(255)).astype(int)
-    bits = max(1, int(len(seen)).bit_length())  # room for one more: the bytes that never occurred
+    counts = counts.repartition(F.col("code").bitwiseAND(((1 << 8 * SPLIT) - 1) << 8)).checkpoint()
+    seen = sorted(r[0] for r in counts.where("n > 0").select(F.col("code").bitwiseAND(255)).distinct().collect())  # at most 256
+    bits = len(seen).bit_length()  # room for one more: the bytes that never occurred
     symbol, share = np.full(256, len(seen)), np.full(256, -math.log10(max(1, 256 - len(seen))))
     symbol[seen], share[seen] = np.arange(len(seen)), 0
-    nodes = (1 << bits) - 1
-
-    tree = []  # (contexts, row, symbol, count) from the deepest to the empty context
-    for depth in range(DEPTH, -1, -1):
-        code, place = np.unique(code & np.uint64((1 << 8 * (depth + 1)) - 1), return_inverse=True)
-        n = np.bincount(place, n, len(code))
-        contexts, row = np.unique(code >> np.uint64(8), return_inverse=True)
-        tree.append((contexts, row, symbol[(code & np.uint64(255)).astype(int)], n))
-
-    def members(sorted_: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of ``wanted`` in ``sorted_``, and which of ``wanted`` each one holds."""
-        lo, hi = (np.searchsorted(sorted_, wanted, side) for side in ("left", "right"))
-        which = np.repeat(np.arange(len(wanted)), hi - lo)
-        return np.arange(len(which)) - np.repeat(np.cumsum(hi - lo) - hi, hi - lo), which
-
-    def bit_counts(depth: int, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often each node's bit was 0 and 1, for some contexts of a depth."""
-        _, row, next_, n = tree[DEPTH - depth]
-        at, which = members(row, contexts)
-        dense = np.zeros((len(contexts), nodes + 1), np.float32)
-        dense[which, next_[at]] = n[at]
-        by_bit = [dense.reshape(len(contexts), 1 << level, 2, -1).sum(axis=3) for level in range(bits)]
-        both = np.concatenate(by_bit, axis=1)
-        return both[..., 0], both[..., 1]
-
-    def parts(depth: int) -> Iterator[tuple[int, int]]:
-        size = len(tree[DEPTH - depth][0])
-        yield from ((i, min(i + CONTEXTS, size)) for i in range(0, size, CONTEXTS))
-
-    def shorter(depth: int, start: int, stop: int) -> np.ndarray:
-        """The rows of the contexts without their first byte."""
-        contexts = tree[DEPTH - depth][0][start:stop] & np.uint64((1 << 8 * (depth - 1)) - 1)
-        return np.searchsorted(tree[DEPTH - depth + 1][0], contexts)
-
-    # Upwards: the weight of a context's own estimate against those of its longer contexts.
-    own_weight, longer = {}, None
-    for depth in range(DEPTH, -1, -1):
-        size = len(tree[DEPTH - depth][0])
-        above = np.zeros((len(tree[DEPTH - depth + 1][0]), nodes), np.float32) if depth else None
-        own_weight[depth] = np.ones((size, nodes), np.float16) if longer is not None else None
-        for start, stop in parts(depth):
-            zeros, ones = bit_counts(depth, np.arange(start, stop))
-            total = _log_gamma_half(zeros) + _log_gamma_half(ones) - _log_factorial(zeros + ones)
-            if longer is not None:
-                split = longer[start:stop]
-                own_weight[depth][start:stop] = 1 / (1 + np.exp(np.clip(split - total, -80, 80)))
-                total = np.logaddexp(total, split) - math.log(2)
-            if depth:
-                np.add.at(above, shorter(depth, start, stop), total)
-        longer = above
-
-    # Downwards: the mix of all estimates on the way to a context, one part of the tree after the other.
-    ends = np.cumsum([len(t[0]) for t in reversed(tree)])
-    table = np.zeros((max(1, ends[-1]), nodes + 1), np.float16)
-    above = {depth: shorter(depth, 0, len(tree[DEPTH - depth][0])) for depth in range(1, DEPTH + 1)}
-    by_parent = {depth: np.argsort(up, kind="stable") for depth, up in above.items()}
-
-    def mix(depth: int, contexts: np.ndarray, mixed: np.ndarray, left: np.ndarray, last: np.ndarray) -> None:
-        """Fills the rows of ``contexts`` and of all longer ones, from the mix, the weight left and the last estimate above."""
-        zeros, ones = bit_counts(depth, contexts)
-        visited = zeros + ones > 0  # a node that was never reached has nothing to say
-        last = np.where(visited, (ones + 0.5) / (zeros + ones + 1), last)
-        weight = np.where(visited, own_weight[depth][contexts] if depth < DEPTH else 1, 0)
-        mixed, left = mixed + left * weight * last, left * (1 - weight)
-        one = np.clip(mixed + left * last, 1e-9, 1 - 1e-9)
-        logs = np.zeros((len(contexts), nodes + 1))
-        for level in range(bits):
-            p = one[:, (1 << level) - 1 : (2 << level) - 1]
-            view = logs.reshape(len(contexts), 1 << level, 2, -1)
-            view += np.stack([np.log10(1 - p), np.log10(p)], axis=2)[..., None]
-        table[ends[depth] - len(tree[DEPTH - depth][0]) + contexts] = logs
-        if depth < DEPTH:
-            order = by_parent[depth + 1]
-            at, which = members(above[depth + 1][order], contexts)
-            for start in range(0, len(at), CONTEXTS):
-                up = which[start : start + CONTEXTS]
-                mix(depth + 1, order[at[start : start + CONTEXTS]], mixed[up], left[up], last[up])
-
-    if ends[0]:
-        mix(0, np.arange(1), np.zeros((1, nodes)), np.ones((1, nodes)), np.full((1, nodes), 0.5))
-    return ContextTree([t[0] for t in reversed(tree)], table, symbol, share)
-
-
-def score_texts(docs: DataFrame, tree: ContextTree, text: str = "text") -> Column:
-    """``(n_words, n_bytes, score)`` of each text: the words, the bytes read, and the log10 probability."""
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
-
-    def score(texts: pa.Array) -> pa.Array:
-        found, size, words = np.zeros(len(texts)), np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
-        for sequences, owner, counted in text_blocks(texts, SCORED):
-            different, which = np.unique(sequences, return_inverse=True)  # most of them repeat
-            found += np.bincount(owner, shared.value.score(different)[which], len(texts))
-            size += np.bincount(owner, minlength=len(texts))
-            words += counted
-        return pa.StructArray.from_arrays([pa.array(words), pa.array(size), pa.array(found)], ["n_words", "n_bytes", "score"])
-
-    return F.arrow_udf(score, "n_words long, n_bytes long, score double").asNondeterministic()(F.col(text).cast("binary"))
+    depths = range(DEPTH, SPLIT - 1, -1)
+
+    def climb(code: np.ndarray, n: np.ndarray):
+        level, path = np.arange(bits)[:, None], symbol[code & 255]
+        bit = path >> bits - 1 - level & 1
+        nodes = (code >> 8 << 16) + (1 << level) - 1 + (path >> bits - level)
+        ones = bit * n
+        return bit, _climb(nodes.ravel(), (n - ones).ravel(), ones.ravel(), np.zeros(nodes.size), depths)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for code, n in _subtrees(batches):
+            _, (nodes, zeros, ones, longer, _) = climb(code, n)
+            nodes, place = np.unique(_shorten(nodes, SPLIT - 1), return_inverse=True)
+            columns = [nodes, *(np.bincount(place, x, len(nodes)) for x in (zeros, ones, longer))]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["node", "zeros", "ones", "longer"])
+
+    short = counts.mapInArrow(sums, "node long, zeros double, ones double, longer double").groupBy("node")
+    short = short.agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "longer"))).orderBy("node").toArrow()
+    known, *values = (c.to_numpy() for c in short.columns)
+    top, *_, steps = _climb(known, *values, range(SPLIT - 1, -1, -1))
+    state = _descend(steps, np.zeros(len(top)), np.ones(len(top)), np.full(len(top), 0.5))
+    shared = counts.sparkSession.sparkContext.broadcast((known, state))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, state = shared.value
+        for code, n in _subtrees(batches):
+            bit, (nodes, *_, steps) = climb(code, n)
+            above = np.searchsorted(known, _shorten(nodes, SPLIT - 1))
+            mixed, left, last = _descend(steps, *(x[above] for x in state))
+            one = np.clip(mixed + left * last, 1e-9, 1 - 1e-9).reshape(bit.shape)
+            found = np.log10(np.where(bit, one, 1 - one)).sum(axis=0) + share[code & 255]
+            yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(found.astype(np.float32))], names=["code", "score"])
+
+    return counts.mapInArrow(score, "code long, score float")
+
+
+def _score(texts: pa.Array, codes: np.ndarray, scores: np.ndarray) -> list[np.ndarray]:
+    """The words, the bytes read and the log10 probability of each text, from the sorted ``codes`` and their scores."""
+    words, size, found = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64), np.zeros(len(texts))
+    for sequences, owner, counted in text_blocks(texts, SCORED):
+        different, which = np.unique(sequences.astype(np.int64), return_inverse=True)  # most of them repeat
+        found += np.bincount(owner, scores[np.searchsorted(codes, different)][which], len(texts))
+        size += np.bincount(owner, minlength=len(texts))
+        words += counted
+    return [words, size, found]
+
+
+def score_texts(texts: DataFrame, train: Column, broadcast: int = BROADCAST_SEQUENCES) -> DataFrame:
+    """``texts`` with ``(n_words, n_bytes, score)`` in place of ``text``, as learned from the ``train`` rows.
+
+    These are the words, the bytes read, and the log10 probability of each text.
+    """
+    scores = sequence_scores(count_sequences(texts, train)).checkpoint()
+    others, added = [c for c in texts.columns if c != "text"], ["n_words", "n_bytes", "score"]
+    texts = texts.withColumn("text", F.col("text").cast("binary"))
+    if scores.count() <= broadcast:
+        table = scores.orderBy("code").toArrow()
+        shared = texts.sparkSession.sparkContext.broadcast([c.to_numpy() for c in table.columns])
+        score = F.arrow_udf(lambda t: pa.StructArray.from_arrays([pa.array(x) for x in _score(t, *shared.value)], added),
+                            "n_words long, n_bytes long, score double").asNondeterministic()
+        return texts.select(*others, score("text").alias("model")).select(*others, "model.*")
+
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64(*texts.columns), F.lit(size // JOINED + 1)))
+
+    def different(block: pa.Table) -> pa.Table:
+        codes = np.zeros(0, np.uint64)
+        for sequences, _, _ in text_blocks(block["text"], COUNTED):
+            codes = np.union1d(codes, sequences)
+        return pa.table({"block": pa.repeat(block["block"][0], len(codes)), "code": codes.astype(np.int64)})
+
+    def joined(block: pa.Table, found: pa.Table) -> pa.Table:
+        found = found.sort_by("code")
+        values = _score(block["text"], found["code"].to_numpy(), found["score"].to_numpy())
+        return pa.table([*(block[c] for c in others), *map(pa.array, values)], names=[*others, *added])
+
+    wanted = dealt.select("block", "text").groupBy("block").applyInArrow(different, "block long, code long")
+    schema = texts.select(*others, *(F.lit(0).cast(t).alias(c) for c, t in zip(added, ("long", "long", "double"), strict=True))).schema
+    return dealt.groupBy("block").cogroup(wanted.join(scores, "code").groupBy("block")).applyInArrow(joined, schema)

@@ -117,12 +117,8 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     train = fold("doc_id", 10) != 0
     texts = read_table(spark, source_dir, "documents").select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     base, train_tokens = word_model.word_scores(texts, train)
-    tree = context_tree.build_tree(context_tree.count_sequences(texts.where(train)))
-    scored = texts.withColumn("model", context_tree.score_texts(texts, tree)).select(
-        "doc_id", "key", (~train).alias("held_out"), "model.n_words", "model.n_bytes", "model.score"
-    )
-    return scored.join(base, "key").select(
-        "doc_id", "held_out", (F.col("n_words") + 1).alias("n_tokens"), "n_known",
+    return context_tree.score_texts(texts, train).join(base, "key").select(
+        "doc_id", (~train).alias("held_out"), (F.col("n_words") + 1).alias("n_tokens"), "n_known",
         F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score",
         (-F.col("score") * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"),
     )

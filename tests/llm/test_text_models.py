@@ -49,16 +49,38 @@ def test_kneser_ney_is_a_distribution():
 
 
 def test_context_tree_is_a_distribution_and_predicts(spark):
-    docs = spark.createDataFrame([(invented("aa", i),) for i in range(50)] + [(None,), ("",)], "text string")
-    tree = context_tree.build_tree(context_tree.count_sequences(docs))
-    share = 10.0 ** tree.share
-    for row in (0, len(tree.table) // 2, len(tree.table) - 1):
-        total = (10.0 ** tree.table[row].astype(float)[tree.symbol] * share).sum()
+    rows = [(i, invented("aa", i)) for i in range(50)] + [(50, None), (51, ""), (99, invented("aa", 99)), (100, invented("bb", 99)), (101, None)]
+    texts = spark.createDataFrame(rows, "k int, text string")
+    got = {r.k: r for r in context_tree.score_texts(texts, texts.k < 99).collect()}
+    assert -got[99].score * math.log2(10) / got[99].n_bytes < 1 < -got[100].score * math.log2(10) / got[100].n_bytes
+    assert (got[101].n_words, got[101].n_bytes) == (0, 1)
+    joined = {r.k: r for r in context_tree.score_texts(texts, texts.k < 99, broadcast=0).collect()}
+    assert joined.keys() == got.keys() and all(joined[k] == got[k] for k in got)
+
+    counts = context_tree.count_sequences(texts, texts.k < 99)
+    for context in (b"lomi ", b"xomi ", b"zzzzz"):  # known, known in part, unknown
+        start = int.from_bytes(context, "big") << 8
+        every = spark.range(start, start + 256).selectExpr("id as code", "0L as n")
+        scores = context_tree.sequence_scores(counts.union(every).groupBy("code").agg({"n": "sum"}).toDF("code", "n"))
+        total = sum(10.0**r.score for r in scores.where(f"code between {start} and {start + 255}").collect())
         assert 0.9 < total <= 1.01  # the rest lies on unused paths
-    texts = spark.createDataFrame([(0, invented("aa", 99)), (1, invented("bb", 99)), (2, None)], "k int, text string")
-    got = {r.k: r.m for r in texts.select("k", context_tree.score_texts(texts, tree).alias("m")).collect()}
-    assert -got[0].score * math.log2(10) / got[0].n_bytes < 1 < -got[1].score * math.log2(10) / got[1].n_bytes
-    assert (got[2].n_words, got[2].n_bytes) == (0, 1)
+
+
+def test_context_tree_without_training_text(spark):
+    texts = spark.createDataFrame([("ab",)], "text string")
+    row = context_tree.score_texts(texts, texts.text.isNull()).first()
+    assert row.n_bytes == 4 and math.isclose(row.score, -4 * math.log10(256), rel_tol=1e-6)
+
+
+def test_context_tree_keeps_every_context(spark):
+    # 30,000 made-up words, each four times: 200,000 different contexts that all are as rare.
+    pick = random.Random(5)
+    words = ["".join(pick.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(30_000)]
+    rows = [(-i, " ".join(words)) for i in range(1, 5)] + [(i, words[i]) for i in range(200)]
+    rows += [(1000 + i, words[i][:5] + words[i + 1][5]) for i in range(200)]  # the last letter is another word's
+    texts = spark.createDataFrame(rows, "k int, text string")
+    got = {r.k: r.score for r in context_tree.score_texts(texts, texts.k < 0).collect()}
+    assert sum(got[i] - got[1000 + i] for i in range(200)) > 200  # ten times as likely
 
 
 def test_word_scores_match_a_count_by_hand(spark):
