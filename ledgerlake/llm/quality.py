@@ -3,8 +3,10 @@
 The model predicts each character class from the three before it: an interpolated
 modified Kneser-Ney model of order 4 (Chen and Goodman, 1999), trained on all trusted
 texts.  Text that reads unlike them, such as markup debris, tables or shouting, has a high
-perplexity.  The limit differs by language: it is a high quantile of the perplexities of
-the trusted texts in that language, so nearly all text like them is kept.
+perplexity.  The limit differs by language and length: it is the median of the trusted texts
+in that language and a margin that shrinks with the square root of a text's bytes, as chance
+does.  The margin is wide enough for nearly all trusted texts.  So very short ones, whose
+perplexity may be anything, don't set the limit for long texts.
 
 A text is read as UTF-8 bytes in 64 classes: each small letter, capitals, digits, blanks,
 line ends, common punctuation marks, three classes of other marks, and 20 classes of bytes
@@ -152,16 +154,23 @@ def classify_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.col(text).alias("text")).join(good, "doc_id", "left")
     model = train_quality_model(rows.where("trusted").select("text"))
     value = perplexity(docs, model) if model is not None else F.lit(None).cast("double")
-    scored = rows.select("doc_id", "lang", F.coalesce("trusted", F.lit(False)).alias("trusted"), value.alias("perplexity")).checkpoint()
-
-    def limit(name: str) -> Column:
-        return F.percentile_approx("perplexity", quantile, 10_000).alias(name)
-
-    trusted = scored.where("trusted")
-    by_lang = trusted.groupBy(F.col("lang").alias("of_lang")).agg(limit("own"))
-    overall = trusted.agg(limit("overall")).first()[0]
-    threshold = F.coalesce("own", F.lit(overall).cast("double"))
+    scored = rows.select(
+        "doc_id", "lang", F.coalesce("trusted", F.lit(False)).alias("trusted"), value.alias("perplexity"), F.octet_length("text").alias("size")
+    ).checkpoint()
+
+    def at(share: float, value: Column, name: str) -> Column:
+        return F.percentile_approx(value, share, 10_000).alias(name)
+
+    level, root = F.log("perplexity"), F.sqrt("size")
+    trusted = scored.where("trusted and perplexity is not null")
+    typical = trusted.groupBy(F.col("lang").alias("of_lang")).agg(at(0.5, level, "typical"))
+    excess = trusted.join(typical, F.col("lang").eqNullSafe(F.col("of_lang"))).select("of_lang", "typical", ((level - F.col("typical")) * root).alias("excess"))
+    by_lang = excess.groupBy("of_lang", "typical").agg(at(quantile, F.col("excess"), "margin"))
+    middle = trusted.agg(at(0.5, level, "typical")).first()[0]
+    margin = trusted.agg(at(quantile, (level - F.lit(middle).cast("double")) * root, "margin")).first()[0]
+    own = F.coalesce("typical", F.lit(middle).cast("double")) + F.coalesce("margin", F.lit(margin).cast("double")) / root
+    threshold = F.when(F.col("size") > 0, F.exp(own))
     return scored.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")), "left").select(
         "doc_id", "lang", "trusted", "perplexity", threshold.alias("threshold"),
-        F.coalesce(F.col("perplexity") <= threshold, F.lit(False)).alias("kept"),
+        F.coalesce(F.col("perplexity") <= threshold * (1 + 1e-9), F.lit(False)).alias("kept"),
     )

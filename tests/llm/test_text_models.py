@@ -41,6 +41,15 @@ def test_quality_rejects_text_unlike_the_trusted(spark):
     assert quality.classify_quality(docs, labels.where("false")).where("kept").count() == 0
 
 
+def test_short_trusted_texts_do_not_set_the_limit_of_long_ones(spark):
+    good = [(i, invented("aa", i, 200), "aa") for i in range(60)] + [(60, "%Q", "aa")]  # an odd trusted text of two bytes
+    foreign = [(100 + i, " ".join(invented("aa", i + j, 3) + " " + invented("bb", i + j, 1) for j in range(50)), "aa") for i in range(3)]
+    docs = spark.createDataFrame(good + foreign, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(61)], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality.classify_quality(docs, labels, quantile=1.0).where("kept").collect()}
+    assert kept == set(range(61))
+
+
 def test_kneser_ney_is_a_distribution():
     counts = np.zeros(quality.CLASSES**quality.ORDER, np.int64)
     counts[np.random.default_rng(1).integers(0, len(counts), 5000)] = 3
