@@ -21,7 +21,7 @@ from ledgerlake.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that have a language, as learned from those with a ``lang``."""
+    """Documents that have a language, as learned from those with a ``lang``; without any, all that have letters."""
     return language_id.in_known_language(docs, language_id.train_profiles(docs))
 
 

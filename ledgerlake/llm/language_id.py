@@ -179,8 +179,10 @@ def in_known_language(docs: DataFrame, trained: dict[str, np.ndarray], text: str
     """The rows of ``docs`` that have a language, with their own columns only.
 
     Rejected are null texts and texts without letters.  A low score alone rejects
-    nothing: it also marks short texts, which have few letter triples to compare.
+    nothing: it also marks short texts, which have few letter triples to compare.  If no
+    language was learned, all texts with letters count as one unnamed language.
     """
+    trained = trained or {"": np.ones(DIMENSIONS)}
     lang_pred, score = free_name(docs, "lang_pred"), free_name(docs, "lang_score")
     found = identify_language(docs, trained, text, lang_pred, score)
     return found.where(F.col(lang_pred) != UNDETERMINED).drop(lang_pred, score)

@@ -132,6 +132,12 @@ def test_near_vectors_are_counted_and_grouped(spark, monkeypatch):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(300, 305))
 
 
+def test_a_corpus_without_languages_stays(spark):
+    rows = [(1, "some words", None), (2, "日本", None), (3, None, None), (4, "", None), (5, "12 !?", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_languages(spark, docs, "").collect()} == {1, 2}
+
+
 def test_pipeline_on_odd_rows(spark, data_dir):
     source = os.path.join(data_dir, "odd")
     docs = spark.read.parquet(os.path.join(source, "documents.parquet"))
