@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlake.llm import context_tree, language_id, quality, token_store, word_model
@@ -81,6 +82,16 @@ def test_context_tree_without_training_text(spark):
     assert row.n_bytes == 4 and math.isclose(row.score, -4 * math.log10(256), rel_tol=1e-6)
 
 
+def test_subtrees_are_weighed_in_whole_parts(monkeypatch):
+    monkeypatch.setattr(context_tree, "WEIGHED", 50)
+    roots = np.random.default_rng(3).integers(0, 40, 1000)
+    codes = np.arange(1000) << 32 | roots << 8
+    batches = [pa.RecordBatch.from_arrays([pa.array(c), pa.array(c)], names=["code", "n"]) for c in np.split(codes, 4)]
+    parts = [code >> 8 & 0xFFFFFF for code, _ in context_tree._subtrees(iter(batches))]
+    assert len(parts) > 10 and sum(map(len, parts)) == 1000
+    assert sum(len(set(p.tolist())) for p in parts) == len(set(roots.tolist()))
+
+
 def test_context_tree_keeps_every_context(spark):
     # 30,000 made-up words, each four times: 200,000 different contexts that all are as rare.
     pick = random.Random(5)
