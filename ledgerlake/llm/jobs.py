@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
-    context_tree, decontamination, language_id, mixing, personal_data, quality, sharding, simhash,
-    token_store, vector_dedup, word_model,
+    context_tree, credentials, decontamination, language_id, mixing, periodic_runs, personal_data, quality,
+    sharding, simhash, token_store, vector_dedup, whitening, word_model,
 )
 from ledgerlake.llm.common import fold
 from ledgerlake.session import work_dir
@@ -93,11 +93,8 @@ def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame
     return vector_dedup.near_duplicate_vectors(read_table(spark, source_dir, "embeddings"))
 
 
-def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Counts of the strict kinds and all spans of personal data of every document."""
-    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    found = personal_data.find_personal_data(docs)
-
+def _span_digest(found: DataFrame, kinds: list[str]) -> DataFrame:
+    """Counts of the spans of ``kinds`` in ``base``, a digest of them, and all ``spans`` as text."""
     def joined(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -105,7 +102,40 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
         return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select(
-        "doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(joined("base").cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans")
+        "doc_id", *map(count, kinds), F.sha2(joined("base").cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans")
+    )
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of the strict kinds and all spans of personal data of every document."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return _span_digest(personal_data.find_personal_data(docs), ["email", "ip", "card", "phone"])
+
+
+def credential_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of the strong kinds and all spans of leaked credentials of every document."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return _span_digest(credentials.find_credentials(docs), credentials.STRONG)
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first principal components of every embedding, scaled to unit variance."""
+    vectors = read_table(spark, source_dir, "embeddings").select("vec_id", "embedding")
+    return whitening.whiten_vectors(vectors).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def run_digest(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its longest run, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    # The longest run; of equally long ones the first, then the one with the shorter period.
+    rank = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", rank).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+        F.floor(-1000 * F.col("longest.length") / F.col("longest.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
     )
 
 

@@ -21,12 +21,12 @@ without any proposals nothing is trained.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import free_name
+from ledgerlake.llm.spans import SPANS, in_order, let, matches, overlaps
 
 KINDS = ["email", "ip", "card", "phone", "secret"]
 
@@ -57,49 +57,6 @@ SHAPE = {
 }
 VOTES = ["shape", "gazetteer", "context"]
 
-_SPANS = "array<struct<kind:string,start:long,end:long,value:string>>"
-#: Matches whose lengths are added up at a time.
-_RUN = 256
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often ``use`` needs it."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def matches(text: Column, pattern: str, kind: str) -> Column:
-    """All matches of ``pattern`` as ``(kind, start, end, value)``, in characters, the end exclusive."""
-    zero = F.lit(0).cast("long")
-
-    def size(steps: Column) -> Column:
-        return F.aggregate(steps, zero, lambda total, s: total + s["gap"] + s["size"])
-
-    def steps(found: Column) -> Column:
-        """Each match with the length of the text between it and the one before."""
-        between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
-        return F.zip_with(between, found, lambda gap, value: F.struct(
-            F.length(gap).cast("long").alias("gap"), F.length(value).cast("long").alias("size"), value.alias("value")))
-
-    def runs(steps: Column) -> Column:
-        """The text before every ``_RUN``-th match, so that a match only adds up its own run."""
-        sizes = F.transform(F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / _RUN).cast("int")),
-                            lambda i: size(F.slice(steps, i * _RUN + 1, F.lit(_RUN))))
-        return _let(sizes, lambda all_: F.transform(all_, lambda _, i: F.aggregate(
-            F.slice(all_, F.lit(1), i), zero, lambda a, b: a + b)))
-
-    def placed(steps: Column) -> Column:
-        def span(before: Column, step: Column, i: Column) -> Column:
-            run = F.floor(i / _RUN).cast("int")
-            start = F.get(before, run) + size(F.slice(steps, run * _RUN + 1, i % _RUN)) + step["gap"]
-            return _let(start, lambda at: F.struct(
-                F.lit(kind).alias("kind"), at.alias("start"), (at + step["size"]).alias("end"), step["value"].alias("value")))
-
-        return _let(runs(steps), lambda before: F.transform(steps, lambda step, i: span(before, step, i)))
-
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return _let(found, lambda all_: F.when(F.size(all_) > 0, _let(steps(all_), placed)).otherwise(F.array().cast(_SPANS)))
-
-
 def digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -115,7 +72,7 @@ def passes_luhn(value: Column) -> Column:
         places = F.sequence(F.lit(0), F.length(number) - 1)
         return F.aggregate(places, F.lit(0), lambda t, i: add(t, F.substring(number, i + 1, F.lit(1)).cast("int"), i)) % 10 == 0
 
-    return _let(F.reverse(digits(value)), check)
+    return let(F.reverse(digits(value)), check)
 
 
 def _votes(text: Column, span: Column) -> Column:
@@ -191,11 +148,14 @@ def train_span_classifier(votes: DataFrame, rounds: int = 300) -> dict[str, floa
 def find_personal_data(docs: DataFrame, text: str = "text", base: str = "base", spans: str = "spans") -> DataFrame:
     """``docs`` without its text, with two lists of ``(kind, start, end)`` sorted by start and kind.
 
-    ``base`` has the spans of the strict patterns, ``spans`` these and the accepted proposals.
+    ``base`` has the spans of the strict patterns, ``spans`` these and the accepted proposals;
+    a name that ``docs`` has already gets underscores.
     """
     found, votes = free_name(docs, "found"), free_name(docs, "votes")
+    rest = [F.col(f"`{c}`") for c in docs.columns if c != text]
+    base, spans = free_name(docs, base), free_name(docs, spans)
     value = F.coalesce(F.col(text), F.lit(""))
-    nothing = F.array().cast(_SPANS)
+    nothing = F.array().cast(SPANS)
     has_digit = value.rlike("[0-9]")
 
     def where(needed: Column, pattern: str, kind: str) -> Column:
@@ -207,17 +167,22 @@ def find_personal_data(docs: DataFrame, text: str = "text", base: str = "base",
     raw = docs.withColumn(found, F.struct(
         where(value.contains("@"), EMAIL, "email").alias("email"),
         F.filter(where(has_digit & value.contains("."), IP, "ip"), lambda s: s["value"].rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$")).alias("ip"),
-        where(has_digit, CARD, "card").alias("card"),
+        where(has_digit, CARD, "card").alias("numbers"),
         F.filter(where(value.contains("+"), PHONE, "phone"), lambda s: n_digits(s).between(10, 15)).alias("phone"),
         F.concat(where(has_digit, LOCAL_PHONE, "phone"), where(has_digit, SECRET, "secret")).alias("more"),
     ))
+    raw = raw.withColumn(found, F.col(found).withField("card", F.filter(F.col(found)["numbers"], lambda s: passes_luhn(s["value"]))))
     parts = F.col(found)
-    strict = F.concat(parts["email"], parts["ip"], F.filter(parts["card"], lambda s: passes_luhn(s["value"])), parts["phone"])
-    raw = raw.withColumn(base, strict)
-    open_ = F.filter(F.concat(parts["card"], parts["more"]), lambda s: ~F.exists(
-        F.col(base), lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    rest = [F.col(f"`{c}`") for c in docs.columns if c != text]
-    proposed = raw.select(*rest, base, F.transform(open_, lambda s: _votes(value, s)).alias(votes)).checkpoint()
+    strict = [parts[kind] for kind in ("email", "ip", "card", "phone")]
+
+    def is_open(span: Column) -> Column:
+        taken = F.lit(False)
+        for spans_ in strict:
+            taken = taken | overlaps(spans_, span)
+        return ~taken
+
+    open_ = F.filter(F.concat(parts["numbers"], parts["more"]), is_open)
+    proposed = raw.select(*rest, F.concat(*strict).alias(base), F.transform(open_, lambda s: _votes(value, s)).alias(votes)).checkpoint()
 
     weights = train_span_classifier(proposed.select(F.explode(votes).alias("v")).select("v.*"))
 
@@ -228,13 +193,8 @@ def find_personal_data(docs: DataFrame, text: str = "text", base: str = "base",
             score += F.when(span[name].cast("string") == at, weight).otherwise(0.0)
         return score > 0
 
-    def in_order(list_: Column) -> Column:
-        ranked = F.transform(list_, lambda s: F.struct(
-            s["start"].alias("start"), F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
-        return F.transform(F.array_sort(ranked), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-
     def plain(list_: Column) -> Column:
         return F.transform(list_, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 
     everything = F.concat(plain(F.col(base)), plain(F.filter(votes, accepted)))
-    return proposed.select(*rest, in_order(F.col(base)).alias(base), in_order(everything).alias(spans))
+    return proposed.select(*rest, in_order(F.col(base), KINDS).alias(base), in_order(everything, KINDS).alias(spans))
