@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import free_name
-from ledgerlake.llm.spans import SPANS, in_order, let, matches, overlaps
+from ledgerlake.llm.spans import SPANS, before, in_order, let, matches, overlaps, pieces
 
 KINDS = ["email", "ip", "card", "phone", "secret"]
 
@@ -75,7 +75,7 @@ def passes_luhn(value: Column) -> Column:
     return let(F.reverse(digits(value)), check)
 
 
-def _votes(text: Column, span: Column) -> Column:
+def _votes(parts: Column, span: Column) -> Column:
     """The span with the three votes: 1 for personal data, 0 against, -1 for none."""
 
     def by_kind(patterns: dict[str, str], of: Column) -> Column:
@@ -84,8 +84,7 @@ def _votes(text: Column, span: Column) -> Column:
             out = F.when(span["kind"] == kind, of.rlike(pattern)).otherwise(out)
         return out
 
-    start = F.greatest(span["start"] - CONTEXT, F.lit(0))
-    context = F.lower(F.substring(text, (start + 1).cast("int"), (span["start"] - start).cast("int")))
+    context = F.lower(before(parts, span["start"], CONTEXT))
     return F.struct(
         *(span[c].alias(c) for c in ("kind", "start", "end")),
         by_kind(SHAPE, span["value"]).cast("int").alias("shape"),
@@ -182,7 +181,13 @@ def find_personal_data(docs: DataFrame, text: str = "text", base: str = "base",
         return ~taken
 
     open_ = F.filter(F.concat(parts["numbers"], parts["more"]), is_open)
-    proposed = raw.select(*rest, F.concat(*strict).alias(base), F.transform(open_, lambda s: _votes(value, s)).alias(votes)).checkpoint()
+
+    def judged(spans: Column) -> Column:
+        """The spans with their votes; the text is only cut up for those that have any."""
+        text_parts = F.when(F.size(spans) > 0, pieces(value))
+        return let(text_parts, lambda parts: F.transform(spans, lambda s: _votes(parts, s)))
+
+    proposed = raw.select(*rest, F.concat(*strict).alias(base), let(open_, judged).alias(votes)).checkpoint()
 
     weights = train_span_classifier(proposed.select(F.explode(votes).alias("v")).select("v.*"))
 

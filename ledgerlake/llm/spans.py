@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 SPANS = "array<struct<kind:string,start:long,end:long,value:string>>"
 #: Matches whose lengths are added up at a time.
 _RUN = 256
-#: Steps of the binary search; a text has fewer than 2^31 spans.
-_STEPS = [1 << n for n in range(30, -1, -1)]
+#: Characters of a text that are searched for a short part of it.
+_PIECE = 1024
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -59,10 +59,27 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
 
 def count_before(spans: Column, at: Column) -> Column:
     """How many of ``spans``, which are in order, start before ``at``."""
-    steps = F.array(*map(F.lit, _STEPS))
+    steps = F.transform(F.sequence(F.lit(30), F.lit(0)), lambda n: F.pow(F.lit(2), n).cast("int"))  # a text has fewer than 2^31 spans
     return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(spans, n + step - 1)["start"] < at, n + step).otherwise(n))
 
 
+def pieces(text: Column) -> Column:
+    """``text`` cut into parts of equal length, for :func:`before`."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE}}}"), F.lit(0))
+
+
+def before(parts: Column, at: Column, size: int) -> Column:
+    """The ``size`` characters before place ``at`` of a text, given as its pieces; fewer at its start.
+
+    Taken from the whole text, each such part would cost time in proportion to its place.
+    """
+    piece = F.floor(at / _PIECE).cast("int")
+    near = F.concat_ws("", F.get(parts, piece - 1), F.get(parts, piece))
+    end = at - F.greatest(piece - 1, F.lit(0)) * _PIECE
+    start = F.greatest(end - size, F.lit(0))
+    return F.substring(near, (start + 1).cast("int"), (end - start).cast("int"))
+
+
 def overlaps(spans: Column, span: Column) -> Column:
     """Does any of ``spans``, which are in order and apart, share a character with ``span``?"""
     last = F.get(spans, count_before(spans, span["end"]) - 1)
