@@ -19,25 +19,27 @@ from ledgerlake.schemas import BLOCK
 BLOCKS = T.ArrayType(BLOCK)
 
 
-def _block(kind: str, text: str | None, left: float, top: float, width: float, height: float) -> dict:
+def _block(kind: str, text: str | None, left: float, top: float, width: float, height: float, confidence: float = 99.0) -> dict:
     return {
         "BlockType": kind,
         "Text": text,
-        "Confidence": 99.0,
+        "Confidence": confidence,
         "Geometry": {"BoundingBox": {"Width": width, "Height": height, "Left": left, "Top": top}},
     }
 
 
-#: Characters from which a printable line among binary content counts as text.
+#: Characters from which a printable line among binary content surely is text.
 ISOLATED = 8
+#: Confidence of a shorter one, which may be a chance fragment.
+DOUBTFUL = 30.0
 
 
 class TextLayerRecognizer:
     """Blocks of the printable text lines of a document.
 
     The whole document is read line by line; lines that are not printable UTF-8
-    text (binary content), short isolated printable fragments inside binary content,
-    and, in PDF files, comments (lines starting with ``%``) are skipped.
+    text (binary content) and, in PDF files, comments (lines starting with ``%``) are
+    skipped.  Short printable lines alone inside binary content get a low confidence.
     Each line is ``line_height`` of the page high and each character ``char_width``
     wide, from a ``margin`` at the top left.
     """
@@ -56,12 +58,12 @@ class TextLayerRecognizer:
             return None
         return line if line.isprintable() else None
 
-    def lines(self, content: bytes) -> list[str]:
-        """Text lines of the whole document, in order.
+    def lines(self, content: bytes) -> list[tuple[str, float]]:
+        """Text lines of the whole document with their confidence, in order.
 
-        A line counts when it is printable UTF-8 text and either next to another such
-        line (blank lines ignored) or at least ``ISOLATED`` characters long: binary content
-        can hold short printable fragments between newline bytes, but hardly longer ones.
+        A line of printable UTF-8 text is sure when it is next to another such line (blank
+        lines ignored) or at least ``ISOLATED`` characters long: binary content can hold
+        short printable fragments between newline bytes, but hardly longer ones.
         """
         segments = [raw for raw in bytes(content or b"").split(b"\n") if raw.strip()]
         texts = [self._text(raw) for raw in segments]
@@ -70,21 +72,21 @@ class TextLayerRecognizer:
             if text is None:
                 continue
             near = len(text) >= ISOLATED or len(texts) == 1 or (i > 0 and texts[i - 1] is not None) or (i + 1 < len(texts) and texts[i + 1] is not None)
-            if near and not (pdf and text.startswith("%")):
-                out.append(text)
+            if not (pdf and text.startswith("%")):
+                out.append((text, 99.0 if near else DOUBTFUL))
         return out
 
     def __call__(self, content: bytes) -> list[dict]:
         blocks = [_block("PAGE", None, 0.0, 0.0, 1.0, 1.0)]
-        for i, line in enumerate(self.lines(content)):
+        for i, (line, sure) in enumerate(self.lines(content)):
             top = self.margin + i * (self.line_height + self.line_gap)
-            blocks.append(_block("LINE", line, self.margin, top, len(line) * self.char_width, self.line_height))
+            blocks.append(_block("LINE", line, self.margin, top, len(line) * self.char_width, self.line_height, sure))
             offset = 0
             for word in line.split():
                 start = line.index(word, offset)
                 offset = start + len(word)
                 blocks.append(
-                    _block("WORD", word, self.margin + start * self.char_width, top, len(word) * self.char_width, self.line_height)
+                    _block("WORD", word, self.margin + start * self.char_width, top, len(word) * self.char_width, self.line_height, sure)
                 )
         return blocks
 

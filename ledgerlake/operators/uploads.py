@@ -106,10 +106,14 @@ def valid_base64(body: Column) -> Column:
 
 
 def decode_base64(body: Column) -> Column:
-    """Decoded bytes of a valid body (padding restored first)."""
+    """Decoded bytes of a valid body (padding restored first).
+
+    A single character left over after whole groups of four holds less than a byte and is dropped.
+    """
     bare = F.regexp_replace(clean_base64(body), "=+$", "")
-    padded = F.rpad(bare, (((F.length(bare) + 3) / 4).cast("int") * 4), "=")
-    return F.unbase64(padded)
+    whole = F.length(bare) - (F.length(bare) % 4 == 1).cast("int")
+    padded = F.rpad(F.substring(bare, F.lit(1), whole), F.ceil(whole / 4).cast("int") * 4, "=")
+    return F.try_to_binary(padded, F.lit("base64"))
 
 
 def payload_ingest(payloads: DataFrame) -> DataFrame:

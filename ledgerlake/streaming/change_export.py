@@ -37,11 +37,14 @@ def exported_lines(changes: DataFrame, redelivery_window: str | None = None) ->
 
 
 def json_lines(lines: DataFrame) -> DataFrame:
-    """Lake lines as JSON text in ``value``, with the entities as a nested object, and the partition columns."""
+    """Lake lines as JSON text in ``value``, with the entities as a nested object, and the partition columns.
+
+    Line breaks in the entities' text can only stand between JSON members, and become spaces.
+    """
     rest = [c for c in lines.columns if c != "entities" and c not in LAKE_PARTITIONS]
     text = F.to_json(F.struct(*rest))
     valid = F.get_json_object("entities", "$").isNotNull()
-    entities = F.when(valid, F.col("entities")).otherwise(F.to_json(F.array("entities")).substr(F.lit(2), F.length(F.to_json(F.array("entities"))) - 2))
+    entities = F.when(valid, F.regexp_replace("entities", r"[\r\n]", " ")).otherwise(F.to_json(F.array("entities")).substr(F.lit(2), F.length(F.to_json(F.array("entities"))) - 2))
     comma = F.when(text == "{}", "").otherwise(",")
     whole = F.concat(F.expr("substr(line, 1, length(line) - 1)"), comma, F.lit('"entities":'), entities, F.lit("}"))
     return lines.withColumn("line", text).select(

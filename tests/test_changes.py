@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import json
 import os
 import posixpath
 
@@ -119,3 +120,12 @@ def test_exact_mode_equals_backfill(spark, scratch):
     stream = spark.readStream.schema(CHANGE_RECORD).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(source)
     change_export.start_change_export(stream, lake, posixpath.join(scratch, "cp"), redelivery_window=None).awaitTermination()
     assert read_lines(spark, lake) == expected_lines()
+
+
+def test_line_breaks_in_entities_stay_in_the_line(spark, scratch):
+    # Made-up entities, printed over several lines.
+    text = '{\r\n  "total": {"L": [\n{"S": "5\\n6"}]}\n}'
+    lake = posixpath.join(scratch, "lake")
+    change_export.change_export_backfill(frame(spark, [change(1, "INSERT", "a", 7, entities=tag(M=text))]), lake)
+    (line,) = change_export.read_exported(spark, lake).collect()
+    assert line.document_id == "a" and json.loads(line.entities) == json.loads(text)

@@ -100,10 +100,10 @@ def test_text_layer_recognizer(spark):
     body = b"%PDF-1.4\n% receipt\nQuillmoor Cafe\n12 Road\nTOTAL 10.05\n\xc1\x00\xdc binary\nq~\n\xff\xfe"
     docs = spark.createDataFrame([("a", body)], "key string, content binary")
     out = ocr.ocr_batch(docs).first()
-    words = [b.Text for b in out.blocks if b.BlockType == "WORD"]
+    words = [b.Text for b in out.blocks if b.BlockType == "WORD" and b.Confidence > 50]
     assert words == ["Quillmoor", "Cafe", "12", "Road", "TOTAL", "10.05"]
-    lines = [b.Text for b in out.blocks if b.BlockType == "LINE"]
-    assert lines == ["Quillmoor Cafe", "12 Road", "TOTAL 10.05"]
+    lines = [(b.Text, b.Confidence) for b in out.blocks if b.BlockType == "LINE"]
+    assert lines == [("Quillmoor Cafe", 99.0), ("12 Road", 99.0), ("TOTAL 10.05", 99.0), ("q~", 30.0)]
 
 
 @pytest.mark.parametrize(

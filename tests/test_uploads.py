@@ -75,6 +75,8 @@ def test_payload_rules_and_round_trip(spark, scratch):
         ("r7", None),
         ("r8", "QUJDRA="),
         ("r9", "QUJDR"),
+        ("r10", "QUJDR=="),
+        ("r11", "a=="),
     ]
     df = spark.createDataFrame(rows, "request_id string, body string")
     out = {r.request_id: r for r in uploads.payload_ingest(df).collect()}
@@ -84,9 +86,11 @@ def test_payload_rules_and_round_trip(spark, scratch):
     for rid in ("r4", "r5", "r6", "r7", "r9"):
         assert out[rid].status == 400 and out[rid].object_key is None and out[rid].content is None
     assert out["r8"].status == 202 and bytes(out["r8"].content) == b"ABCD"
+    assert out["r10"].status == 202 and bytes(out["r10"].content) == b"ABC"
+    assert out["r11"].status == 202 and bytes(out["r11"].content) == b""
     folder = posixpath.join(scratch, "bucket")
     accepted = uploads.payload_ingest(df).filter("status = 202")
     manifest = {r.key: r.length for r in objects.write_objects(accepted, folder).collect()}
     assert manifest["invoice-r1.pdf"] == len(body)
     scanned = {r.key: bytes(r.content) for r in objects.document_scan(spark, folder, "bucket").collect()}
-    assert scanned["invoice-r2.pdf"] == body and len(scanned) == 4
+    assert scanned["invoice-r2.pdf"] == body and len(scanned) == 5  # the empty object is left out
