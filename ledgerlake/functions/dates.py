@@ -22,3 +22,9 @@ def utc_parts(ts: Column) -> list[Column]:
 def parse_utc_text(text: Column) -> Column:
     """Timestamp of ISO-8601 text without a zone, read as UTC; null when unreadable."""
     return F.try_to_timestamp(F.concat(text, F.lit("+0000")), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]Z"))
+
+
+def utc_text(ts: Column) -> Column:
+    """The text that :func:`parse_utc_text` reads, to the microsecond, whatever the session's time zone is."""
+    local = F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
+    return F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")

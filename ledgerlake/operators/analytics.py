@@ -146,7 +146,7 @@ def vendor_name(lines: DataFrame) -> Column:
     return F.when(name == "", F.lit(None)).otherwise(name)
 
 
-def rank_within(rows: DataFrame, group: str, order: list[Column], name: str = "rank") -> DataFrame:
+def rank_within(rows: DataFrame, group: str, order: list[Column], name: str = "rank", dtype: str = "int") -> DataFrame:
     """``rows`` with their place (from 1) in ``order`` within each ``group``; null is a group too.
 
     A group of any size is ranked by many tasks: the rows are dealt into ranges of
@@ -163,7 +163,7 @@ def rank_within(rows: DataFrame, group: str, order: list[Column], name: str = "r
     placed = dealt.withColumn(name, F.row_number().over(Window.partitionBy(group, "_range").orderBy(*order)))
     return (
         placed.join(ahead, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_range") == F.col("_of")))
-        .withColumn(name, (F.col(name) + F.col("_ahead")).cast("int"))
+        .withColumn(name, (F.col(name) + F.col("_ahead")).cast(dtype))
         .select(*rows.columns, name)
     )
 

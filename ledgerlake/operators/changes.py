@@ -8,10 +8,13 @@ dropped.  Only exact ``INSERT`` changes reach the lake, so later corrections nev
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import utc_parts
+from ledgerlake.operators.analytics import rank_within
 
 #: Attributes exported to the lake, with the tag each one is read from.
 STRING_ATTRIBUTES = ["document_id", "bucket", "category", "processed_at", "entities", "confidence"]
@@ -47,3 +50,22 @@ def inserts_only(changes: DataFrame) -> DataFrame:
 def export_lines(changes: DataFrame) -> DataFrame:
     """Lake lines of inserted changes, with the UTC arrival day as the partition."""
     return inserts_only(changes).select(*image_columns(F.col("new_image")), *utc_parts(F.col("arrived_at")))
+
+
+def changes_since(changes: DataFrame, start: dt.datetime) -> DataFrame:
+    """Distinct changes that arrived at ``start`` or later: where an export begins without a backfill."""
+    return changes.where(F.col("arrived_at") >= F.lit(start)).dropDuplicates(["seq"])
+
+
+def export_batch_log(changes: DataFrame, batch_size: int = 100) -> DataFrame:
+    """``(batch, first_seq, last_seq, records)`` of the batches that save anything.
+
+    All distinct changes are cut into batches of ``batch_size`` by ``seq``; ``records`` counts
+    the inserts of a batch.  The changes are numbered range by range in many tasks.
+    """
+    numbered = rank_within(changes.select(F.lit(0).alias("all"), "seq", "event_name"), "all", [F.col("seq").asc()], "place", "long")
+    return (
+        numbered.groupBy((F.floor((F.col("place") - 1) / batch_size) + 1).alias("batch"))
+        .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count_if(F.col("event_name") == "INSERT").alias("records"))
+        .where("records > 0")
+    )

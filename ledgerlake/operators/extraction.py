@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.functions.entities import entity_text
 from ledgerlake.operators.entities import resolve_entities
 from ledgerlake.operators.models import RetryPolicy, run_model
 
@@ -104,3 +105,26 @@ def layout_extract(token_docs: DataFrame) -> DataFrame:
     # The rules fail on the same input every time, so a retry would only wait.
     extracted = model_extract(token_docs, layout_model, RetryPolicy(retries=0))
     return extracted.select("s3_key", "s3_bucket", "status", "entities")
+
+
+def extraction_check(replies: DataFrame, ocr_responses: DataFrame, names: tuple[str, ...] = ("company", "total", "address")) -> DataFrame:
+    """``(s3_key, entity, words, found, supported)`` for each of ``names`` that a reply holds.
+
+    ``words`` counts the words of the value, ``found`` those that stand on the page as whole
+    words, whatever their case.  ``supported`` is true when all of them do, and null, as
+    ``found``, when the page was never read.  The words of a page are looked up within its
+    row; they are never exploded.
+    """
+    _, entities = resolve_entities(F.col("response"))
+    values = F.array(*(F.when(F.map_contains_key("entities", F.lit(n)), F.struct(F.lit(n).alias("entity"), entity_text(F.col("entities"), n).alias("text"))) for n in names))
+    held = replies.select("s3_key", entities.alias("entities")).select("s3_key", F.filter(values, lambda v: v.isNotNull()).alias("held"))
+    on_page = F.transform(F.filter(F.coalesce("blocks", F.array()), lambda b: (b["BlockType"] == "WORD") & b["Text"].isNotNull()), lambda b: F.lower(b["Text"]))
+    pages = ocr_responses.select("s3_key", F.array_distinct(on_page).alias("page"))
+    wanted = F.filter(F.split(F.lower("text"), r"(?U)\s+"), lambda w: w != "")
+    known = F.array_intersect("wanted", "page")  # hashed, and at most as long as the value
+    rows = held.where(F.size("held") > 0).join(pages, "s3_key", "left").select("s3_key", "page", F.inline("held"))
+    counted = rows.select("s3_key", "entity", "page", wanted.alias("wanted")).withColumn("known", known).select(
+        "s3_key", "entity", F.size("wanted").alias("words"),
+        F.when(F.col("page").isNotNull(), F.size(F.filter("wanted", lambda w: F.array_contains("known", w)))).alias("found"),
+    )
+    return counted.withColumn("supported", F.when(F.col("found").isNotNull(), (F.col("words") > 0) & (F.col("words") == F.col("found"))))

@@ -222,13 +222,13 @@ WITH x AS (
   SELECT s3_key, ents,
          regexp_replace((CASE WHEN ents IS NULL OR NOT json_exists(ents, '$.company') THEN ''
      WHEN json_type(ents, '$.company') = 'ARRAY'
-          AND COALESCE(list_bool_and(list_transform(json_extract(ents, '$.company[*]'), lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), TRUE)
+          AND COALESCE(list_bool_and(list_transform(json_extract(ents, '$.company[*]'), lambda x: json_type(x) = 'VARCHAR')), TRUE)
        THEN COALESCE(array_to_string(list_filter(json_extract_string(ents, '$.company[*]'), lambda x: x IS NOT NULL), ' '), '')
      WHEN json_type(ents, '$.company') = 'VARCHAR' THEN json_extract_string(ents, '$.company')
      WHEN json_type(ents, '$.company') = 'NULL' THEN 'null'
      ELSE CAST(json_extract(ents, '$.company') AS VARCHAR) END) || ' ' || (CASE WHEN ents IS NULL OR NOT json_exists(ents, '$.total') THEN ''
      WHEN json_type(ents, '$.total') = 'ARRAY'
-          AND COALESCE(list_bool_and(list_transform(json_extract(ents, '$.total[*]'), lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), TRUE)
+          AND COALESCE(list_bool_and(list_transform(json_extract(ents, '$.total[*]'), lambda x: json_type(x) = 'VARCHAR')), TRUE)
        THEN COALESCE(array_to_string(list_filter(json_extract_string(ents, '$.total[*]'), lambda x: x IS NOT NULL), ' '), '')
      WHEN json_type(ents, '$.total') = 'VARCHAR' THEN json_extract_string(ents, '$.total')
      WHEN json_type(ents, '$.total') = 'NULL' THEN 'null'

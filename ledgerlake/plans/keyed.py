@@ -6,10 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import analytics, changes, keyed
+from ledgerlake.operators import analytics, changes, duplicates, keyed
 from ledgerlake.plans.reports import SPEND_AMOUNT_SQL_EXPR
 from ledgerlake.session import work_dir
 from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.versions import publish, read_version
 
 
 def _writes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -21,16 +22,16 @@ def document_validate(spark: SparkSession, source_dir: str, now: dt.datetime = d
     return keyed.document_validate(_writes(spark, source_dir), now)
 
 
-def save_current(current: DataFrame, path: str) -> None:
-    """Write a new version of the current table; never the path the job reads from."""
-    current.write.mode("overwrite").parquet(path)
-
-
 def current_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current record per document, written as the current table and read back."""
+    """Current record per document, published as the current table and read back."""
     path = work_dir(spark, "tables/current_documents", source_dir)
-    save_current(keyed.current_documents(_writes(spark, source_dir)), path)
-    return spark.read.parquet(path)
+    publish(keyed.current_documents(_writes(spark, source_dir)), path)
+    return read_version(spark, path)
+
+
+def duplicate_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents with the same company, total and date as another one."""
+    return duplicates.duplicate_receipts(_writes(spark, source_dir))
 
 
 def documents_as_of(spark: SparkSession, source_dir: str, as_of: dt.datetime = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
@@ -115,3 +116,17 @@ SELECT seq, event_name,
        new_image['reviewed'].BOOL AS reviewed
 FROM change_records
 """
+
+_RECEIPT_TEXT = (
+    "regexp_replace(lower(COALESCE(list_aggregate(list_transform(entities['{0}'].L, lambda x: x.S), 'string_agg', ''), entities['{0}'].S, '')), "
+    "'[\\s\\p{{Z}}\\x0B\\x85]+', '', 'g') AS {0}"
+)
+DUPLICATE_RECEIPTS_SQL = f"""
+WITH r AS (
+  SELECT document_id, {", ".join(_RECEIPT_TEXT.format(c) for c in ("company", "total", "date"))} FROM ({CURRENT_DOCUMENTS_SQL})
+)
+SELECT document_id, MIN(document_id) OVER g AS group_id, COUNT(*) OVER g AS documents
+FROM r WHERE company <> '' AND date <> '' AND regexp_matches(total, '[0-9]')
+WINDOW g AS (PARTITION BY company, total, date)
+QUALIFY documents > 1
+"""

@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import extraction, ocr, processing, quarantine, uploads
+from ledgerlake.operators import extraction, ocr, processing, quarantine, tracing, uploads
 from ledgerlake.operators.keyed import current_documents, document_upsert
 from ledgerlake.plans.documents import (
     ENTITIES_RESOLVE_SQL,
@@ -100,6 +100,17 @@ def failure_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return quarantine.read_outcomes(spark, path).select("s3_key", "accepted", "reason")
 
 
+def upload_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The furthest stage that each uploaded object reached."""
+    tables = ("object_events", "ocr_responses", "extractor_responses", "document_writes")
+    return tracing.upload_trace(*(read_table(spark, source_dir, t) for t in tables), INTAKE_BUCKET)
+
+
+def extraction_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which words of the extracted company, total and address stand on the page."""
+    return extraction.extraction_check(read_table(spark, source_dir, "extractor_responses"), read_table(spark, source_dir, "ocr_responses"))
+
+
 def entity_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Entities of every text-detection response by the built-in layout model."""
     return extraction.layout_extract(ocr.ocr_assemble(read_table(spark, source_dir, "ocr_responses")))
@@ -258,3 +269,37 @@ SELECT event_id, key,
        reason
 FROM final
 """
+
+UPLOAD_TRACE_SQL = f"""
+WITH e AS (
+  SELECT key, MIN(event_time) AS uploaded_at FROM ({UPLOAD_EVENT_FILTER_SQL}) GROUP BY key
+), f AS (
+  SELECT key AS object_key, uploaded_at,
+         key IN (SELECT document_id FROM document_writes WHERE document_id IS NOT NULL) AS stored,
+         (SELECT accepted FROM ({FAILURE_QUARANTINE_SQL}) q WHERE q.s3_key = key) AS accepted,
+         (SELECT COALESCE(len(list_filter(blocks, lambda b: b.BlockType = 'WORD')), 0) > 0 FROM ocr_responses o WHERE o.s3_key = key) AS words
+  FROM e
+), s AS (
+  SELECT *, CASE WHEN stored THEN 'stored' WHEN accepted THEN 'extracted' WHEN words THEN 'read' ELSE 'uploaded' END AS stage FROM f
+)
+SELECT object_key, uploaded_at, stage, stage IN ('read', 'uploaded') AND (COALESCE(NOT accepted, FALSE) OR COALESCE(NOT words, FALSE)) AS failed
+FROM s
+"""
+
+EXTRACTION_CHECK_SQL = f"""
+WITH v AS (
+  SELECT s3_key, unnest(['company', 'total', 'address']) AS entity, entities FROM ({ENTITIES_RESOLVE_SQL}) WHERE entities IS NOT NULL
+), w AS (
+  SELECT v.s3_key, entity,
+         list_filter(regexp_split_to_array(lower(COALESCE(list_aggregate(list_transform(entities[entity].L, lambda x: x.S), 'string_agg', ' '), entities[entity].S, '')),
+                     '[\\s\\p{{Z}}\\x0B\\x85]+'), lambda x: x <> '') AS words,
+         o.s3_key IS NOT NULL AS was_read,
+         list_transform(list_filter(COALESCE(o.blocks, []), lambda b: b.BlockType = 'WORD'), lambda b: lower(b.Text)) AS page
+  FROM v LEFT JOIN ocr_responses o ON o.s3_key = v.s3_key WHERE list_contains(map_keys(entities), entity)
+), c AS (
+  SELECT s3_key, entity, CAST(len(words) AS INTEGER) AS words,
+         CASE WHEN was_read THEN CAST(len(list_filter(words, lambda x: list_contains(page, x))) AS INTEGER) END AS found
+  FROM w
+)
+SELECT *, CASE WHEN found IS NOT NULL THEN words > 0 AND words = found END AS supported FROM c
+"""

@@ -5,27 +5,29 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import analytics
 from ledgerlake.schemas import LAKE_RECORD
 from ledgerlake.session import work_dir
 from ledgerlake.sources.lake import lake_scan
 from ledgerlake.sources.tables import read_table, table_path
+from ledgerlake.sources.versions import publish, read_version, read_versions
 
 
 def report_write(summary: DataFrame, path: str) -> None:
-    """Replace the stored report at ``path`` (one small, ordered file)."""
-    analytics.order_by_spend(summary).coalesce(1).write.mode("overwrite").parquet(path)
+    """Store the report as the new version at ``path`` (one small, ordered file)."""
+    publish(analytics.order_by_spend(summary).coalesce(1), path)
 
 
 def run_category_report(spark: SparkSession, lake_path: str, report_path: str, fmt: str = "json", schema=LAKE_RECORD) -> DataFrame:
-    """Read the whole lake, compute the category report, replace the stored one, return it.
+    """Read the whole lake, compute the category report, publish it as the current one, return it.
 
     The aggregation runs once; the result handed back is the stored report.
     """
     lines = lake_scan(spark, lake_path, schema=schema, fmt=fmt)
     report_write(analytics.category_summary(analytics.spend_amount(lines)), report_path)
-    return analytics.order_by_spend(spark.read.parquet(report_path))
+    return analytics.order_by_spend(read_version(spark, report_path))
 
 
 def _lake(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -42,6 +44,38 @@ def category_spend_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def result_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 categories with the highest average spend, highest first."""
+    lines = analytics.spend_amount(_lake(spark, source_dir))
+    order = [F.col("average_spend").desc(), F.col("category").asc_nulls_first()]
+    return analytics.result_preview(analytics.category_summary(lines), 20, order)
+
+
+def publish_monthly_reports(lines: DataFrame, path: str) -> None:
+    """Publish one version of the category report per partition month, each over all lines up to then.
+
+    The lake is aggregated once, to one row per month and category; every version adds up
+    those rows.
+    """
+    spark = lines.sparkSession
+    months = analytics.spend_amount(lines).groupBy("year", "month", "category").agg(
+        F.count("document_id").alias("transactions"), F.count("*").alias("lines"),
+        F.sum(F.col("total_amount_float").cast("double")).alias("spend"),
+    ).checkpoint()
+    for year, month in sorted(tuple(r) for r in months.select("year", "month").distinct().collect()):
+        until = months.where((F.col("year") < year) | ((F.col("year") == year) & (F.col("month") <= month)))
+        report = until.groupBy("category").agg(
+            F.sum("transactions").alias("transaction_count"), (F.sum("spend") / F.sum("lines")).alias("average_spend"))
+        report_write(report.select(F.lit(year).alias("year"), F.lit(month).alias("month"), "*"), path)
+
+
+def report_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The category report as published after each month, all versions together."""
+    path = work_dir(spark, "reports/monthly_versions", source_dir, fresh=True)
+    publish_monthly_reports(_lake(spark, source_dir), path)
+    return read_versions(spark, path)
+
+
 def spend_amount(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each lake line's spend as read by the report."""
     return analytics.spend_amount(_lake(spark, source_dir)).select("document_id", "total_amount_float")
@@ -178,3 +212,18 @@ SELECT CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month, cat
 FROM (SELECT *, TRY_CAST(processed_at AS TIMESTAMP) AS t FROM lake_records)
 WHERE t IS NOT NULL GROUP BY 1, 2, 3
 """
+
+RESULT_PREVIEW_SQL = f"SELECT * FROM ({CATEGORY_SPEND_REPORT_SQL}) ORDER BY average_spend DESC, category NULLS FIRST LIMIT 20"
+
+REPORT_VERSIONS_SQL = f"""
+WITH months AS (
+  SELECT year, month, row_number() OVER (ORDER BY year, month) AS version FROM (SELECT DISTINCT year, month FROM lake_records)
+), spend AS (
+  SELECT r.*, s.total_amount_float AS amount
+  FROM (SELECT *, row_number() OVER () AS n FROM lake_records) r
+  POSITIONAL JOIN ({SPEND_AMOUNT_SQL}) s
+)
+SELECT CAST(m.version AS INTEGER) AS version, m.year, m.month, s.category, COUNT(s.document_id) AS transaction_count, AVG(CAST(s.amount AS DOUBLE)) AS average_spend
+FROM months m JOIN spend s ON (s.year, s.month) <= (m.year, m.month)
+GROUP BY ALL
+"""

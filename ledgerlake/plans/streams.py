@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.operators.analytics import order_by_spend
 from ledgerlake.session import work_dir
 from ledgerlake.sources.tables import read_table, stream_table
+from ledgerlake.sources.versions import read_version
 from ledgerlake.operators.processing import OUTCOME_COLUMNS
 from ledgerlake.plans.documents import INTAKE_BUCKET
 from ledgerlake.plans.processing import DOCUMENT_PROCESSING_BATCH_SQL, PROCESSING_CLOCK
@@ -56,7 +57,7 @@ def summary_refresh_stream(spark: SparkSession, source_dir: str) -> DataFrame:
         stream_table(spark, source_dir, "lake_records"), summary, posixpath.join(root, "checkpoint")
     )
     query.awaitTermination()
-    return order_by_spend(spark.read.parquet(summary))
+    return order_by_spend(read_version(spark, summary))
 
 
 # DuckDB statements of the same results, over the input tables registered as views.

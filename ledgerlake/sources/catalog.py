@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerlake.schemas import LAKE_PARTITIONS, LAKE_RECORD
+from ledgerlake.sources.versions import current_path
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -43,10 +44,10 @@ def register_lake(spark: SparkSession, lake_path: str, database: str, table: str
 
 
 def register_report(spark: SparkSession, report_path: str, database: str, table: str = "category_report") -> str:
-    """Register a Parquet report folder as ``database.table``."""
+    """Register the current version of the report at ``report_path`` as ``database.table``."""
     name = f"`{database}`.`{table}`"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{_quote(report_path)}'")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{_quote(current_path(spark, report_path))}'")
     return f"{database}.{table}"
 
 

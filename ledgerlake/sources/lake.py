@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.functions.dates import parse_utc_text
+from ledgerlake.functions.dates import parse_utc_text, utc_text
 from ledgerlake.schemas import LAKE_PARTITIONS, LAKE_RECORD
 
 
@@ -113,3 +113,19 @@ def lake_write(records: DataFrame, path: str, now: dt.datetime | None = None) ->
         .json(path)
     )
     return int(saved.get["lines"])
+
+
+def lake_resync(current: DataFrame, lines: DataFrame, path: str, today: dt.date) -> None:
+    """Write a lake with one line per document of the keyed table ``current`` to the new folder ``path``.
+
+    A document stays in the earliest partition day of its ``lines`` in the old lake; one
+    without lines goes to ``today``.  Corrections and later writes so reach all that reads
+    the lake.  The old lake isn't changed.
+    """
+    days = lines.groupBy("document_id").agg(F.min(F.make_date("year", "month", "day")).alias("_day"))
+    day = F.coalesce("_day", F.lit(today))
+    dated = current.join(days, "document_id", "left").select(
+        "document_id", "bucket", "entities", "category", utc_text(F.col("processed_at")).alias("processed_at"),
+        F.year(day).alias("year"), F.month(day).alias("month"), F.dayofmonth(day).alias("day"),
+    )
+    dated.hint("rebalance", *LAKE_PARTITIONS).write.partitionBy(*LAKE_PARTITIONS).json(path)

@@ -2,8 +2,8 @@
 
 The stream keeps, per category, the running line count and amount sum in its
 state (a handful of rows, however large the lake grows) and emits the complete
-summary after every micro-batch; ``foreachBatch`` replaces the served report with
-it.  The batch is consumed before the write, so the running totals are committed
+summary after every micro-batch; ``foreachBatch`` publishes it as the new version of the
+served report.  The batch is consumed before the write, so the running totals are committed
 whether or not serving succeeds.  A failing refresh is logged and skipped: the next micro-batch carries the
 complete summary again, so ingestion never stops for it.
 """
@@ -37,7 +37,7 @@ def start_summary_refresh(
 ) -> StreamingQuery:
     """Start refreshing ``summary_path`` from a streaming DataFrame of lake lines.
 
-    ``writer(summary, path)`` replaces the served summary (default: overwrite Parquet);
+    ``writer(summary, path)`` replaces the served summary (default: publish a new version);
     a failing write is retried under ``retry``, then logged and skipped.
     """
     from ledgerlake.plans.reports import report_write

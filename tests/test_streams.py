@@ -8,6 +8,7 @@ from rows import ENTITIES_DDL, lst
 from ledgerlake.operators import analytics, keyed
 from ledgerlake.schemas import DOCUMENT_WRITE, LAKE_RECORD
 from ledgerlake.operators.models import RetryPolicy
+from ledgerlake.sources import versions
 from ledgerlake.streaming import change_capture, summary_refresh
 
 UTC = dt.timezone.utc
@@ -88,7 +89,7 @@ def test_summary_refresh_equals_batch_report(spark, scratch):
     summary = posixpath.join(scratch, "summary")
     stream = spark.readStream.schema(LAKE_RECORD).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(source)
     summary_refresh.start_summary_refresh(stream, summary, posixpath.join(scratch, "cp")).awaitTermination()
-    got = sorted(((r.category, r.transaction_count, round(r.average_spend, 9)) for r in spark.read.parquet(summary).collect()), key=repr)
+    got = sorted(((r.category, r.transaction_count, round(r.average_spend, 9)) for r in versions.read_version(spark, summary).collect()), key=repr)
     batch = analytics.category_summary(analytics.spend_amount(spark.createDataFrame(rows, LAKE_DDL)))
     want = sorted(((r.category, r.transaction_count, round(r.average_spend, 9)) for r in batch.collect()), key=repr)
     assert got == want
