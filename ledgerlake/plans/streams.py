@@ -9,15 +9,17 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.operators.analytics import order_by_spend
+from ledgerlake.operators.keyed import current_documents
 from ledgerlake.session import work_dir
 from ledgerlake.sources.tables import read_table, stream_table
-from ledgerlake.sources.versions import read_version
+from ledgerlake.sources.versions import publish, read_version
 from ledgerlake.operators.processing import OUTCOME_COLUMNS
-from ledgerlake.plans.documents import INTAKE_BUCKET
-from ledgerlake.plans.processing import DOCUMENT_PROCESSING_BATCH_SQL, PROCESSING_CLOCK
-from ledgerlake.streaming import change_capture, change_export, document_processing, summary_refresh
+from ledgerlake.plans.documents import INTAKE_BUCKET, UPLOAD_EVENT_FILTER_SQL
+from ledgerlake.plans.processing import DOCUMENT_PROCESSING_BATCH_SQL, FAILURE_QUARANTINE_SQL, PROCESSING_CLOCK
+from ledgerlake.streaming import change_capture, change_export, document_processing, late_replies, summary_refresh
 from ledgerlake.plans.reports import CATEGORY_SPEND_REPORT_SQL
 
 
@@ -107,3 +109,37 @@ def document_processing_stream(spark: SparkSession, source_dir: str) -> DataFram
 
 # Over one table file the stream runs one micro-batch, so its numbering equals the batch job's.
 DOCUMENT_PROCESSING_STREAM_SQL = DOCUMENT_PROCESSING_BATCH_SQL
+
+
+def late_reply_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Let every upload wait for its extractor reply; return the outcomes as of the latest time in both tables.
+
+    The records of stored documents are published as ``current``, rejected and timed-out
+    uploads as ``quarantine``, beside the stream's log.
+    """
+    root = work_dir(spark, "streams/late_replies", source_dir)
+    log = posixpath.join(root, "log")
+    names = ("object_events", "extractor_responses")
+    query = late_replies.start_late_replies(*(stream_table(spark, source_dir, n) for n in names), log, posixpath.join(root, "checkpoint"), INTAKE_BUCKET)
+    query.awaitTermination()
+    events, replies = (read_table(spark, source_dir, n) for n in names)
+    times = events.select(F.col("event_time").alias("time")).union(replies.select("responded_at"))
+    now = times.agg(F.max("time")).first()[0] or PROCESSING_CLOCK
+    outcomes = late_replies.upload_outcomes(spark, log, now).checkpoint()
+    stored = outcomes.where("outcome = 'stored'").select(
+        F.col("key").alias("document_id"), F.col("event_id").alias("seq"), "bucket", "entities",
+        F.lit(None).cast("string").alias("category"), F.col("responded_at").alias("processed_at"))
+    publish(current_documents(stored), posixpath.join(root, "current"))
+    publish(outcomes.where("outcome in ('quarantined', 'timed_out')").drop("entities"), posixpath.join(root, "quarantine"))
+    return outcomes.select("event_id", "key", "event_time", "responded_at", "outcome")
+
+
+LATE_REPLY_STREAM_SQL = f"""
+WITH latest AS (SELECT greatest((SELECT MAX(event_time) FROM object_events), (SELECT MAX(responded_at) FROM extractor_responses)) AS now)
+SELECT event_id, key, event_time, r.responded_at,
+       CASE WHEN q.accepted THEN 'stored' WHEN r.s3_key IS NOT NULL THEN 'quarantined'
+            WHEN event_time + INTERVAL 720 HOURS < now THEN 'timed_out' ELSE 'waiting' END AS outcome
+FROM ({UPLOAD_EVENT_FILTER_SQL}) e CROSS JOIN latest
+LEFT JOIN extractor_responses r ON r.s3_key = e.key AND r.responded_at BETWEEN event_time AND event_time + INTERVAL 720 HOURS
+LEFT JOIN ({FAILURE_QUARANTINE_SQL}) q ON q.s3_key = r.s3_key
+"""
