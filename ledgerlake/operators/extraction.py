@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.functions.entities import entity_text
 from ledgerlake.operators.entities import resolve_entities
-from ledgerlake.operators.models import RetryPolicy, run_model
+from ledgerlake.operators.models import RetryPolicy, adapt, run_model
 
 
 def _lines(words: list, bboxes: list) -> list[list[str]]:
@@ -70,14 +70,11 @@ class _JsonReplies:
         self.factory = factory
 
     def __call__(self):
-        model = self.factory()
-
-        def reply(words, bboxes):
+        def plain(words, bboxes):
             boxes = [[None if v is None or v != v else int(v) for v in box] for box in bboxes]
-            out = model([None if w is None else str(w) for w in words], boxes)
-            return out if isinstance(out, str) else json.dumps(out)
+            return [None if w is None else str(w) for w in words], boxes
 
-        return reply
+        return adapt(self.factory(), plain, lambda out: out if isinstance(out, str) else json.dumps(out))
 
 
 def model_extract(token_docs: DataFrame, factory: Callable[[], Callable], policy: RetryPolicy = RetryPolicy()) -> DataFrame:

@@ -61,24 +61,62 @@ def call_with_retries(fn: Callable[[], object], policy: RetryPolicy, sleep: Call
             sleep(waits[attempt - 1])
 
 
+def adapt(model: Callable, prepare: Callable[..., tuple], finish: Callable) -> Callable:
+    """``model`` with its inputs passed through ``prepare`` and its results through ``finish``, one by one or ``many``."""
+    def one(*row):
+        return finish(model(*prepare(*row)))
+
+    if hasattr(model, "many"):
+        one.many = lambda rows: [r if isinstance(r, Exception) else finish(r) for r in model.many([prepare(*row) for row in rows])]
+    return one
+
+
+def attempt_rows(model: Callable, rows: list[tuple]) -> list:
+    """The result of every row, or the exception that it failed with.
+
+    A model with a method ``many(rows)`` gets all rows in one call.  When that call raises, its
+    halves are tried apart, so one bad row costs a few more calls and fails alone.
+    """
+    if not hasattr(model, "many"):
+        results = []
+        for row in rows:
+            try:
+                results.append(model(*row))
+            except Exception as error:
+                results.append(error)
+        return results
+    try:
+        results = list(model.many(rows))
+        if len(results) != len(rows):
+            raise ValueError(f"the model returned {len(results)} results for {len(rows)} rows")
+        return results
+    except Exception as error:
+        if len(rows) == 1:
+            return [error]
+    middle = len(rows) // 2
+    return attempt_rows(model, rows[:middle]) + attempt_rows(model, rows[middle:])
+
+
 def score_rows(
     model: Callable, rows: list[tuple], policy: RetryPolicy, sleep: Callable[[float], None] = time.sleep
 ) -> list[tuple[object, int, str | None]]:
-    """``(result, attempts, error)`` of ``model(*row)`` for every row; the failed rows are retried after a shared wait."""
+    """``(result, attempts, error)`` of every row; the failed rows are retried together after a shared wait."""
     outcomes: list = [None] * len(rows)
     pending = list(range(len(rows)))
     for attempt, wait in enumerate([*policy.waits(), None], start=1):
+        if not pending:
+            break
+        results = attempt_rows(model, [rows[i] for i in pending])
         failed = []
-        for i in pending:
-            try:
-                outcomes[i] = (model(*rows[i]), attempt, None)
-            except Exception as exc:
-                outcomes[i] = (None, attempt, f"{type(exc).__name__}: {exc}")
+        for i, result in zip(pending, results, strict=True):
+            if isinstance(result, Exception):
+                outcomes[i] = (None, attempt, f"{type(result).__name__}: {result}")
                 failed.append(i)
-        if not failed or wait is None:
-            break
+            else:
+                outcomes[i] = (result, attempt, None)
         pending = failed
-        sleep(wait)
+        if pending and wait is not None:
+            sleep(wait)
     return outcomes
 
 
@@ -93,7 +131,9 @@ def run_model(
 ) -> DataFrame:
     """Add ``output`` (the model's result per row), ``attempts`` and ``error``.
 
-    ``factory()`` is called once per task and must return ``model(*row_inputs)``.
+    ``factory()`` is called once per task and must return ``model(*row_inputs)``.  A model
+    that also has a method ``many(rows)`` is called once for each batch of rows instead; it
+    returns one result per row, or an exception for a row that failed.
     Rows whose boolean column ``skip`` is true are not scored (null output,
     0 attempts): a ``when`` around a Python function would not stop the call.
     """

@@ -48,3 +48,19 @@ def keyword_classifier():
         return [{"label": label, "score": 0.9}]
 
     return classify
+
+
+class BatchClassifier:
+    """Labels whole batches; a batch with a text containing FAIL raises.  Counts its calls in every label."""
+
+    def __init__(self):
+        self.calls = 0
+
+    def __call__(self, text):
+        raise AssertionError("rows must come in batches")
+
+    def many(self, rows):
+        self.calls += 1
+        if any("FAIL" in text for (text,) in rows):
+            raise RuntimeError("classifier unavailable")
+        return [[{"label": f"call {self.calls} of {len(rows)}"}] for _ in rows]

@@ -185,3 +185,18 @@ def test_only_package_modules_ship_by_value():
     registered = cloudpickle.list_registry_pickle_by_value()
     assert "ledgerlake.operators.recognizers" in registered
     assert "builtins" not in registered and "json" not in registered
+
+
+def test_models_that_take_whole_batches(spark):
+    from ledgerlake.operators.categorize import model_categorize
+
+    def categories(names):
+        rows = [(name, f'{{"company": ["{name}"]}}') for name in names]
+        df = spark.createDataFrame(rows, "s3_key string, response string").coalesce(1)
+        return {r.s3_key: (r.category, r.attempts) for r in model_categorize(df, flaky_models.BatchClassifier, FAST).collect()}
+
+    assert categories("abcdefgh") == {name: ("call 1 of 8", 1) for name in "abcdefgh"}
+    # One text of eight fails: its halves are tried apart, and only it is tried again.
+    assert categories(["a", "b", "FAIL", "d", "e", "f", "g", "h"]) == {
+        "a": ("call 3 of 2", 1), "b": ("call 3 of 2", 1), "FAIL": ("Uncategorized (Model Error)", 7), "d": ("call 6 of 1", 1),
+    } | {name: ("call 7 of 4", 1) for name in "efgh"}
