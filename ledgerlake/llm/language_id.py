@@ -30,10 +30,10 @@ from ledgerlake.operators.models import ship_with_tasks
 
 DIMENSIONS = 1024
 UNDETERMINED = "und"
-#: Training keeps one vector per language on the driver and in every task.
-MAX_LANGUAGES = 10_000
-#: Characters and texts counted at a time; a longer text is read in several blocks, and
-#: the place where it is cut counts as a word boundary.
+#: Languages whose vectors are kept on the driver and in every task at a time.  More of them,
+#: as a column with other values than languages may have, are compared in several passes.
+LANGUAGES_AT_ONCE = 10_000
+#: Characters and texts counted at a time; a longer text is read in several blocks.
 BLOCK_CHARS, BLOCK_TEXTS = 1 << 20, 512
 #: Different letter triples turned into vectors at a time.
 TRIPLES_AT_ONCE = 4096
@@ -53,11 +53,15 @@ def letter_vector(code: int) -> np.ndarray:
 
 
 def _blocks(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
-    """Pieces of the texts, with the number of each one's text, in blocks of bounded size."""
+    """Pieces of the texts in lower case, with the number of each one's text, in blocks of bounded size.
+
+    The first and last character of a piece are its neighbours in the text, or a line break.
+    """
     owners, pieces, size = [], [], 0
     for i, text in enumerate(texts):
-        for start in range(0, len(text or ""), BLOCK_CHARS):
-            piece = text[start : start + BLOCK_CHARS]
+        whole = f"\n{(text or '').lower()}\n"
+        for start in range(0, len(whole) - 2, BLOCK_CHARS):
+            piece = whole[start : start + BLOCK_CHARS + 2]
             if size + len(piece) > BLOCK_CHARS or len(pieces) == BLOCK_TEXTS:
                 if pieces:
                     yield owners, pieces
@@ -76,16 +80,18 @@ def profiles(texts: list[str | None], groups: list[int] | None = None, n_groups:
     for owners, pieces in _blocks(texts):
         target = np.array([groups[i] for i in owners] if groups is not None else owners)
         rows_here, row_of_piece = np.unique(target, return_inverse=True)
-        pieces = [p.lower() for p in pieces]
-        codes = np.frombuffer("".join(f"\n{p}\n" for p in pieces).encode("utf-32-le", "surrogatepass"), np.uint32)
-        row = np.repeat(row_of_piece, [len(p) + 2 for p in pieces])
+        codes = np.frombuffer("".join(pieces).encode("utf-32-le", "surrogatepass"), np.uint32)
+        lengths = np.array([len(p) for p in pieces])
+        row = np.repeat(row_of_piece, lengths)
+        inner = np.ones(len(codes), bool)
+        inner[np.cumsum(lengths) - 1] = inner[np.cumsum(lengths) - lengths] = False
         seen = np.zeros(0x110000, bool)
         seen[codes] = True
         alphabet = np.flatnonzero(seen & _letters())
         number = np.zeros(0x110000, np.int64)
         number[alphabet] = np.arange(1, len(alphabet) + 1)
         letter, base = number[codes], len(alphabet) + 1
-        middle = np.flatnonzero(letter[1:-1]) + 1
+        middle = np.flatnonzero((letter > 0) & inner)
         triple = (letter[middle - 1] * base + letter[middle]) * base + letter[middle + 1]
         pair, count = np.unique(triple * len(rows_here) + row[middle], return_counts=True)
         triple, row = np.divmod(pair, len(rows_here))
@@ -102,11 +108,35 @@ def profiles(texts: list[str | None], groups: list[int] | None = None, n_groups:
     return out
 
 
-def train_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, np.ndarray]:
+Profiles = dict[str, np.ndarray]
+
+
+def _read_profiles(table: DataFrame) -> Profiles:
+    out = {}
+    for row in table.collect():
+        vector = np.zeros(DIMENSIONS)
+        for place, value in row.profile:
+            vector[place] = value
+        out[row.lang] = vector
+    return out
+
+
+def _parts(trained: Profiles | DataFrame) -> Iterator[Profiles]:
+    """The profiles in parts that fit into memory."""
+    if isinstance(trained, dict):
+        yield trained
+        return
+    n = trained.count() // LANGUAGES_AT_ONCE + 1
+    for part in range(n):
+        yield _read_profiles(trained.where(F.pmod(F.xxhash64("lang"), F.lit(n)) == part))
+
+
+def train_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Profiles | DataFrame:
     """The profile of every language in ``labelled``, from all its rows with a text and a language.
 
     Each task adds up its own texts by language; only these sums (one vector per
-    language and task) are shuffled, and one vector per language reaches the driver.
+    language and task) are shuffled.  Up to ``LANGUAGES_AT_ONCE`` profiles are returned as
+    vectors, more as a table.
     """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +155,7 @@ def train_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang")
                 names=["lang", "place", "value"],
             )
 
-    rows = (
+    table = (
         labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
         .where("lang is not null and text is not null")
         .mapInArrow(partial, "lang string, place int, value double")
@@ -133,23 +163,30 @@ def train_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang")
         .agg(F.sum("value").alias("value"))
         .groupBy("lang")
         .agg(F.collect_list(F.struct("place", "value")).alias("profile"))  # at most DIMENSIONS entries
-        .limit(MAX_LANGUAGES + 1)
-        .collect()
+        .checkpoint()
     )
-    if len(rows) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} different languages; is {lang!r} a language column?")
-    out = {}
-    for row in rows:
-        vector = np.zeros(DIMENSIONS)
-        for place, value in row.profile:
-            vector[place] = value
-        out[row.lang] = vector
-    return out
+    return _read_profiles(table) if table.count() <= LANGUAGES_AT_ONCE else table
 
 
-def identify_language(docs: DataFrame, trained: dict[str, np.ndarray], text: str = "text",
+def identify_language(docs: DataFrame, trained: Profiles | DataFrame, text: str = "text",
                       lang_pred: str = "lang_pred", score: str = "score") -> DataFrame:
     """``docs`` with the predicted language and its cosine (0 to 1) added."""
+    found = free_name(docs, "found")
+    kept = [F.col(f"`{c}`") for c in docs.columns]
+    result = None
+    for part in _parts(trained):
+        if result is None:
+            result = docs.withColumn(found, _guess(part)(F.col(text)))
+            continue
+        other = free_name(result, "other")
+        result = result.withColumn(other, _guess(part)(F.col(text))).checkpoint()
+        better = F.struct(-F.col(other)["score"], F.col(other)["lang"]) < F.struct(-F.col(found)["score"], F.col(found)["lang"])
+        result = result.withColumn(found, F.when(better, F.col(other)).otherwise(F.col(found))).drop(other)
+    return result.select(*kept, F.col(f"{found}.lang").alias(lang_pred), F.col(f"{found}.score").alias(score))
+
+
+def _guess(trained: Profiles):
+    """A function from a text to its ``lang`` among ``trained`` and the ``score``."""
     names = sorted(trained)
     matrix = np.array([trained[n] for n in names]).reshape(len(names), DIMENSIONS)
     matrix = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
@@ -166,23 +203,18 @@ def identify_language(docs: DataFrame, trained: dict[str, np.ndarray], text: str
             best[known] = np.clip(cosine.max(axis=1), 0, 1)[known]
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(best)], ["lang", "score"])
 
-    found = free_name(docs, "found")
     # Marked as not deterministic so that a later filter on the language doesn't run it twice.
-    guess = F.arrow_udf(predict, "lang string, score double").asNondeterministic()
-    kept = [F.col(f"`{c}`") for c in docs.columns]
-    return docs.withColumn(found, guess(F.col(text))).select(
-        *kept, F.col(f"{found}.lang").alias(lang_pred), F.col(f"{found}.score").alias(score)
-    )
+    return F.arrow_udf(predict, "lang string, score double").asNondeterministic()
 
 
-def in_known_language(docs: DataFrame, trained: dict[str, np.ndarray], text: str = "text") -> DataFrame:
+def in_known_language(docs: DataFrame, trained: Profiles | DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that have a language, with their own columns only.
 
     Rejected are null texts and texts without letters.  A low score alone rejects
     nothing: it also marks short texts, which have few letter triples to compare.  If no
     language was learned, all texts with letters count as one unnamed language.
     """
-    trained = trained or {"": np.ones(DIMENSIONS)}
+    trained = {"": np.ones(DIMENSIONS)} if trained == {} else trained
     lang_pred, score = free_name(docs, "lang_pred"), free_name(docs, "lang_score")
     found = identify_language(docs, trained, text, lang_pred, score)
     return found.where(F.col(lang_pred) != UNDETERMINED).drop(lang_pred, score)
