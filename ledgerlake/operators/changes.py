@@ -47,9 +47,9 @@ def inserts_only(changes: DataFrame) -> DataFrame:
     return changes.filter(F.col("event_name") == "INSERT")
 
 
-def export_lines(changes: DataFrame) -> DataFrame:
-    """Lake lines of inserted changes, with the UTC arrival day as the partition."""
-    return inserts_only(changes).select(*image_columns(F.col("new_image")), *utc_parts(F.col("arrived_at")))
+def export_lines(changes: DataFrame, *keep: str) -> DataFrame:
+    """Lake lines of inserted changes, with the UTC arrival day as the partition, after the columns to ``keep``."""
+    return inserts_only(changes).select(*keep, *image_columns(F.col("new_image")), *utc_parts(F.col("arrived_at")))
 
 
 def changes_since(changes: DataFrame, start: dt.datetime) -> DataFrame:

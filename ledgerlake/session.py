@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 #: Version of the layout of job outputs and stream checkpoints under the work
 #: folder; raised whenever a job's stored output changes shape, so a new release
 #: never resumes from state written in an older layout.
-OUTPUT_LAYOUT = 4
+OUTPUT_LAYOUT = 5
 
 #: Settings every job benefits from: adaptive execution (coalescing, skew-join
 #: splitting), UTC as the session clock, Arrow for the few Python stages, and a
