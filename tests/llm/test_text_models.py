@@ -1,6 +1,7 @@
 """Language identification, quality, language-model scores and tokens on small invented texts."""
 
 import math
+from collections import Counter
 import os
 import random
 
@@ -51,11 +52,50 @@ def test_short_trusted_texts_do_not_set_the_limit_of_long_ones(spark):
     assert kept == set(range(61))
 
 
-def test_kneser_ney_is_a_distribution():
-    counts = np.zeros(quality.CLASSES**quality.ORDER, np.int64)
-    counts[np.random.default_rng(1).integers(0, len(counts), 5000)] = 3
-    p = np.exp(quality.kneser_ney(counts).astype(float)).reshape(-1, quality.CLASSES)
-    assert np.allclose(p.sum(axis=1), 1, atol=0.02)
+def plain_kneser_ney(texts):
+    """``p(byte, context)`` of an interpolated modified Kneser-Ney model, with dictionaries."""
+    order = quality.ORDER
+    padded = [b"\n" * (order - 1) + t.encode() for t in texts]
+    counts = {order: Counter(t[i : i + order] for t in padded for i in range(len(t) - order + 1))}
+    for size in range(order - 1, 0, -1):
+        counts[size] = Counter(s[1:] for s in counts[size + 1])
+    taken = {}
+    for size, found in counts.items():
+        times = Counter(found.values())
+        taken[size] = [0, *quality.discounts(times)]
+    after = {size: {} for size in counts}
+    for size, found in counts.items():
+        for sequence, n in found.items():
+            after[size].setdefault(sequence[:-1], []).append(n)
+
+    def p(sequence):
+        if not sequence:
+            return 1 / 256
+        size, shorter = len(sequence), p(sequence[1:])
+        totals = after[size].get(sequence[:-1])
+        if totals is None:
+            return shorter
+        less = taken[size]
+        n = counts[size].get(sequence, 0)
+        return (n - less[min(n, 3)] + sum(less[min(m, 3)] for m in totals) * shorter) / sum(totals)
+
+    return p
+
+
+def test_perplexities_equal_a_plain_kneser_ney_model(spark):
+    texts = [invented("aa", i, 30) for i in range(12)] + ["Äpfel äße 12", "z", "", None]
+    trained = [i % 3 > 0 for i in range(len(texts))]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(zip(texts, trained))], "n int, text string, trained boolean")
+    model = quality.sequence_probabilities(quality.count_sequences(docs))
+    p = plain_kneser_ney([t for t, known in zip(texts, trained) if known and t])
+    assert math.isclose(sum(p(b"lomi " + bytes([i])) for i in range(256)), 1)
+    for broadcast in (quality.BROADCAST_SEQUENCES, 0):
+        rows = quality.with_perplexity(docs.drop("trained"), model, broadcast).collect()
+        assert len(rows) == len(texts)
+        for row in rows:
+            data = b"\n" * (quality.ORDER - 1) + (texts[row.n] or "").encode()
+            logs = [math.log(p(data[i : i + quality.ORDER])) for i in range(len(data) - quality.ORDER + 1)]
+            assert row.perplexity is None if not logs else math.isclose(row.perplexity, math.exp(-sum(logs) / len(logs)), rel_tol=1e-5)
 
 
 def test_context_tree_is_a_distribution_and_predicts(spark):
