@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import free_name, word_pieces
 from ledgerlake.llm.components import connected_components
+from ledgerlake.operators.duplicates import join_groups
 from ledgerlake.operators.models import ship_with_tasks
 
 #: Words in a shingle, and bits in which the fingerprints of near duplicates may differ.
@@ -37,6 +38,8 @@ HASH_SEED = 42
 #: Fingerprints compared with each other in one bucket; larger buckets are dealt out again.
 BUCKET = 256
 LEVELS = 3
+#: Rows whose keys are sent to all tasks (about 50 bytes each); more are joined.
+BROADCAST_ROWS = 1_000_000
 
 ship_with_tasks(__name__, "ledgerlake.llm.common")
 
@@ -197,13 +200,13 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     null ``doc_id`` takes part; a group with no other rows has a null ``component_id``.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), fingerprint(text, words_in_shingle).alias("fp")).checkpoint()
-    classes = rows.groupBy("fp").agg(F.min("doc_id").alias("least")).checkpoint()
+    classes = rows.groupBy("fp").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies")).checkpoint()
     groups = connected_components(near_links(classes.select("fp"), radius))
     linked = classes.join(groups.withColumnRenamed("node", "fp"), "fp")
     least = linked.groupBy("component").agg(F.min("least").alias("component_id"))
     moved = linked.select("fp", "component").join(least, "component").select("fp", "component_id")
-    named = classes.join(moved, "fp", "left").select("fp", F.coalesce("component_id", "least").alias("component_id"))
-    return rows.join(named, "fp").select("doc_id", "fp", "component_id")
+    named = classes.join(moved, "fp", "left").select("fp", "copies", F.coalesce("component_id", "least").alias("component_id")).checkpoint()
+    return join_groups(rows, named, ["fp"], "copies").select("doc_id", "fp", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -215,5 +218,10 @@ def keep_one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """
     order = free_name(docs, "order")
     ordered = docs.withColumn(order, F.struct(F.col(doc_id).isNull(), F.col(doc_id), F.xxhash64(text)))
-    first = near_duplicate_groups(ordered, order, text).select(F.col("component_id").alias(order)).distinct()
-    return ordered.join(first, order, "left_semi").dropDuplicates([order]).drop(order)
+    groups = near_duplicate_groups(ordered, order, text).select("doc_id", "component_id").checkpoint()
+    first = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias(order)).count().checkpoint()
+    size, repeated = first.agg(F.count("*"), F.coalesce(F.max("count"), F.lit(0)) > 1).first()
+    first = first.select(order)
+    # With few enough rows to keep, and none of them repeated, no text has to move.
+    kept = ordered.join(F.broadcast(first) if size <= BROADCAST_ROWS else first, order, "left_semi")
+    return (kept.dropDuplicates([order]) if repeated else kept).drop(order)
