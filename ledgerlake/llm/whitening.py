@@ -161,7 +161,7 @@ def whiten_vectors(rows: DataFrame, vector: str = "embedding", most: int = COMPO
     numbers = numbers.withColumn(key, F.unhex(F.sha2(F.array_join(x, ",").cast("binary"), 256)))
 
     folder = work_dir(spark, "whitening", fresh=True)
-    grouped = numbers.groupBy(F.col(x).alias("vector")).agg(F.first(key).alias("key"), F.count("*").alias("copies"))
+    grouped = numbers.groupBy(F.col(x).alias("vector"), F.col(key).alias("key")).agg(F.count("*").alias("copies"))
     grouped.withColumn("weight", F.col("copies") if by_count else F.lit(1).cast("long")).write.parquet(posixpath.join(folder, "distinct"))
     distinct = spark.read.parquet(posixpath.join(folder, "distinct"))
     size = distinct.agg(F.sum("weight").alias("total"), F.sum("copies").alias("rows"), F.max(F.size("vector")).alias("width")).first()
