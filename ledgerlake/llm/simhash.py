@@ -38,7 +38,7 @@ HASH_SEED = 42
 #: Fingerprints compared with each other in one bucket; larger buckets are dealt out again.
 BUCKET = 256
 LEVELS = 3
-#: Rows whose keys are sent to all tasks (about 50 bytes each); more are joined.
+#: Rows whose keys are sent to all tasks (about 150 bytes each); more are joined.
 BROADCAST_ROWS = 1_000_000
 
 ship_with_tasks(__name__, "ledgerlake.llm.common")
