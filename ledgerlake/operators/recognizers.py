@@ -58,7 +58,11 @@ class TextLayerRecognizer:
             return None
         return line if line.isprintable() else None
 
-    def lines(self, content: bytes) -> list[tuple[str, float]]:
+    def lines(self, content: bytes) -> list[str]:
+        """Text lines of the whole document, in order."""
+        return [text for text, _ in self.rated_lines(content)]
+
+    def rated_lines(self, content: bytes) -> list[tuple[str, float]]:
         """Text lines of the whole document with their confidence, in order.
 
         A line of printable UTF-8 text is sure when it is next to another such line (blank
@@ -78,7 +82,7 @@ class TextLayerRecognizer:
 
     def __call__(self, content: bytes) -> list[dict]:
         blocks = [_block("PAGE", None, 0.0, 0.0, 1.0, 1.0)]
-        for i, (line, sure) in enumerate(self.lines(content)):
+        for i, (line, sure) in enumerate(self.rated_lines(content)):
             top = self.margin + i * (self.line_height + self.line_gap)
             blocks.append(_block("LINE", line, self.margin, top, len(line) * self.char_width, self.line_height, sure))
             offset = 0

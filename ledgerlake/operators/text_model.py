@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.categorize import MODEL_ERROR, UNCATEGORIZED
 from ledgerlake.operators.entities import classifier_text, resolve_entities
 from ledgerlake.operators.ml import label_indexer
+from ledgerlake.session import work_dir
 
 WORD_FEATURES = 1 << 14
 
@@ -54,9 +55,13 @@ def fit_text_model(examples: DataFrame, word_features: int = WORD_FEATURES) -> P
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels),
     ]
     try:
-        return Pipeline(stages=stages).fit(train)
+        fitted = Pipeline(stages=stages).fit(train)
     finally:
         train.unpersist()
+    # A stored model has no training summary, which for two categories can't always be sent to tasks.
+    path = work_dir(examples.sparkSession, "models/category_text_fit", fresh=True)
+    fitted.write().save(path)
+    return PipelineModel.load(path)
 
 
 def predict_categories(texts: DataFrame, model: PipelineModel | None) -> DataFrame:

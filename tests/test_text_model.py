@@ -2,6 +2,9 @@
 
 import random
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from ledgerlake.operators import ml, text_model
 
 KINDS = {"Cafe": "Meals", "Rail": "Transport", "Clinic": "Healthcare"}
@@ -56,3 +59,11 @@ def test_backfill_of_missing_categories(spark):
     assert sorted((r.document_id, r.amount, r.predicted_category) for r in found) == [("a", 55.0, "Meals")] * 2 + [("b", 0.0, "Transport")]
     nothing = ml.category_backfill(spark.createDataFrame(open_[:3], LINES)).collect()
     assert len(nothing) == 3 and {r.predicted_category for r in nothing} == {None}
+
+
+def test_two_categories_after_an_observed_query(spark):
+    spark.range(3).observe(Observation("rows"), F.count("*")).collect()
+    rows = [r for r in receipts(200) if r[1] != "Meals"]
+    examples = spark.createDataFrame(rows, "text string, category string")
+    found = text_model.predict_categories(examples, text_model.fit_text_model(examples)).collect()
+    assert all(r.category == r.predicted_category for r in found)
