@@ -143,10 +143,11 @@ def test_context_tree_keeps_every_context(spark):
     assert sum(got[i] - got[1000 + i] for i in range(200)) > 200  # ten times as likely
 
 
-def test_word_scores_match_a_count_by_hand(spark):
+@pytest.mark.parametrize("frequent", [word_model.FREQUENT, 2, 0])  # all known words, the most frequent one, none
+def test_word_scores_match_a_count_by_hand(spark, frequent):
     rows = [(1, "a b a"), (2, "A c"), (3, "a d"), (4, None), (2, "A c")]
     texts = spark.createDataFrame(rows, "key long, text string")
-    scores, total = word_model.word_scores(texts, texts.key != 3)
+    scores, total = word_model.word_scores(texts, texts.key != 3, frequent)
     assert total == 7 + 4
     count = {"a": 4, "b": 1, "c": 2, "end": 4}
 
@@ -158,6 +159,16 @@ def test_word_scores_match_a_count_by_hand(spark):
                    3: (2, round(score("a", "d"), 9)), 4: (1, round(score(), 9))}
 
 
+def test_frequent_words_are_summed_by_text():
+    texts = pa.array([b"the cat The rare", None, b"", b"rare rare the"])
+    (words, _), = word_model._hashed_words(pa.array([b"the cat"]))
+    batch = pa.RecordBatch.from_arrays([pa.array([7, 8, 9, 7]), texts], names=["key", "text"])
+    rows = pa.Table.from_batches(word_model._score_words(iter([batch]), np.sort(words), np.array([-1.0, -1.0]))).to_pylist()
+    assert sorted((r["key"], r["n"]) for r in rows if not r["texts"]) == [(7, 1), (7, 2)]  # only the rare word is left to join
+    sums = [(r["key"], r["n"], r["n_known"], r["score"]) for r in rows if r["texts"]]
+    assert sums == [(7, 0, 3, -3), (8, 0, 0, 0), (9, 0, 0, 0), (7, 0, 1, -1)]
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
