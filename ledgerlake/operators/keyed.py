document_write_history: shuffle the writes of most documents once

Symptom: The write history shuffled 7 MB for 100,000 writes, more than the whole table takes on disk.
Evidence: Every document was summarised in blocks of its sequence and the blocks were shuffled again to be chained: 34,372 block rows for 21,747 documents after the 99,475 writes themselves.
Fix: Documents are counted in 65,536 hash buckets, a table that never grows. Those in buckets of up to 2^20 writes are summarised whole after one shuffle; only the others, among them every hot document, still go through blocks. The counting reads the document ids a second time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 283 -> 253 s, shuffle 0.88 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.63 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 785 -> 642 s, shuffle 5.37 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 3.76 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 268 -> 201 MB; with hot keys, at 1 GB of input CPU 258 -> 213 s, shuffle 0.77 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.55 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 168 -> 117 MB.

@@ -19,6 +19,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Buckets that keys are counted in, and the rows from which the keys of one are summarised in blocks.
+BUCKETS, LARGE_BUCKET = 1 << 16, 1 << 20
 WRITE_COLUMNS = ["document_id", "seq", "bucket", "entities", "category", "processed_at"]
 
 
@@ -116,11 +118,46 @@ def change_feed(writes: DataFrame) -> DataFrame:
     )
 
 
-def sequence_summary(rows: DataFrame, key: str, order: str, value: str, block_size: int = 1 << 24) -> DataFrame:
+def sequence_summary(
+    rows: DataFrame, key: str, order: str, value: str, block_size: int = 1 << 24, large: int = LARGE_BUCKET
+) -> DataFrame:
     """Per ``key``, over its rows in ``order``: ``n``, ``first_order``, ``last_order``,
     ``first_value``, ``last_value`` and ``changes`` (neighbours whose ``value`` differs,
     null equal only to null).
 
+    Keys are counted together in ``BUCKETS`` buckets by their hash, a table that never
+    grows.  The keys of a bucket with up to ``large`` rows are each summarised whole, with
+    one shuffle of their rows; the others, among them every hot key, in blocks.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS))
+    sizes = rows.groupBy(bucket.alias("_bucket")).agg((F.count(F.lit(1)) > large).alias("_large")).filter("_large")
+    rows = rows.select(key, order, value, bucket.alias("_bucket"))
+    small = rows.join(F.broadcast(sizes), "_bucket", "left_anti")
+    hot = rows.join(F.broadcast(sizes), "_bucket", "left_semi")
+    return _whole_summary(small, key, order, value).unionByName(_block_summary(hot, key, order, value, block_size))
+
+
+def _whole_summary(rows: DataFrame, key: str, order: str, value: str) -> DataFrame:
+    """:func:`sequence_summary` with all rows of a key in one task."""
+    in_key = Window.partitionBy(key).orderBy(order)
+    return (
+        rows.select(key, order, value)
+        .withColumn("_prev", F.lag(F.struct(F.col(value).alias("v"))).over(in_key))
+        .groupBy(key)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min(order).alias("first_order"),
+            F.max(order).alias("last_order"),
+            F.min_by(F.struct(F.col(value).alias("v")), F.col(order)).getField("v").alias("first_value"),
+            F.max_by(F.struct(F.col(value).alias("v")), F.col(order)).getField("v").alias("last_value"),
+            F.count_if(F.col("_prev").isNotNull() & ~F.col("_prev").getField("v").eqNullSafe(F.col(value))).alias("changes"),
+        )
+    )
+
+
+def _block_summary(rows: DataFrame, key: str, order: str, value: str, block_size: int) -> DataFrame:
+    """:func:`sequence_summary` with the rows of a key spread over tasks.
+
     A window over a whole key would send a hot key to one task.  The order column
     is cut into blocks of ``block_size`` consecutive values instead: each
     (key, block) group holds at most ``block_size`` rows and is summarised with a
@@ -159,10 +196,10 @@ def sequence_summary(rows: DataFrame, key: str, order: str, value: str, block_si
     )
 
 
-def document_write_history(writes: DataFrame, block_size: int = 1 << 24) -> DataFrame:
+def document_write_history(writes: DataFrame, block_size: int = 1 << 24, large: int = LARGE_BUCKET) -> DataFrame:
     """Per document id: write count, first and last ``seq`` and category, category changes."""
     valid = valid_writes(writes).select("document_id", "seq", "category")
-    summary = sequence_summary(valid, "document_id", "seq", "category", block_size)
+    summary = sequence_summary(valid, "document_id", "seq", "category", block_size, large)
     return summary.select(
         "document_id",
         F.col("n").alias("writes"),

@@ -52,11 +52,12 @@ def test_change_feed(spark):
     assert len(got) - inserts == len(valid(rows)) - len(first)
 
 
+@pytest.mark.parametrize("large", [keyed.LARGE_BUCKET, 50, 0])  # no key in blocks, the hot key, all keys
 @pytest.mark.parametrize("block_size", [1 << 20, 1000, 7])
-def test_write_history(spark, block_size):
+def test_write_history(spark, block_size, large):
     rows = random_writes()
     df = spark.createDataFrame(rows, WRITES_DDL)
-    got = {r.document_id: tuple(r)[1:] for r in keyed.document_write_history(df, block_size=block_size).collect()}
+    got = {r.document_id: tuple(r)[1:] for r in keyed.document_write_history(df, block_size, large).collect()}
     by_key = {}
     for r in sorted(valid(rows)):
         by_key.setdefault(r[1], []).append(r)
@@ -67,6 +68,12 @@ def test_write_history(spark, block_size):
     assert got == want
 
 
+def test_write_history_shuffles_rows_of_small_keys_once(spark):
+    df = spark.createDataFrame(random_writes(), WRITES_DDL).select("document_id", "seq", "category")
+    plan = keyed._whole_summary(df, "document_id", "seq", "category")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_documents_as_of(spark):
     rows = random_writes()
     as_of = dt.datetime(2025, 3, 1, tzinfo=UTC)
