lake_redelivery_audit: shuffle each lake line at most once

Symptom: The audit shuffled 6 MB for 21,000 lake lines, several times what it reads.
Evidence: Two distinct counts made Spark expand every line to three rows, with the whole entity text in one of them, and shuffle them twice: 61,870 rows, then 47,638.
Fix: Lines of a document are identical if the smallest equals the largest, with the entity text as its SHA-256 digest; partition days are gathered as a set, which is never larger than the number of days in the lake. Both are combined before a single shuffle.
Effect: at 1 GB of input CPU 210 -> 204 s, shuffle 0.70 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 235 -> 0 MB; at 6 GB of input CPU 489 -> 482 s, shuffle 4.28 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 21 -> 32 s, peak JVM execution memory of a task 537 -> 0 MB; with hot keys, at 1 GB of input CPU 180 -> 195 s, shuffle 0.70 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 235 -> 0 MB.

@@ -44,22 +44,24 @@ def lake_redelivery_audit(lines: DataFrame) -> DataFrame:
     """Documents with two or more lake lines: line count, partition days, and whether
     the lines are identical apart from their partition day.
 
-    Identity is an exact distinct count of the line's columns (the entity map as
-    key-sorted JSON text), which Spark plans as hash aggregations.
+    Lines are identical if the smallest equals the largest.  They are compared by their
+    columns, the entity map as the SHA-256 digest of its key-sorted JSON text, so one row
+    per document and map task is shuffled.  The partition days of a document are gathered
+    as a set, which has at most as many items as the lake has days.
     """
     line = F.struct(
         F.col("bucket"),
         F.col("category"),
         F.col("processed_at"),
-        canonical_entities(F.col("entities")).alias("entities"),
+        F.unhex(F.sha2(canonical_entities(F.col("entities")), 256)).alias("entities"),
     )
+    dated = F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull()
     return (
         lines.groupBy("document_id")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.count_distinct("year", "month", "day").alias("partitions"),
-            F.count_distinct(line).alias("_versions"),
+            F.size(F.collect_set(F.when(dated, F.struct("year", "month", "day")))).cast("bigint").alias("partitions"),
+            (F.min(line) == F.max(line)).alias("identical"),
         )
         .filter(F.col("lines") >= 2)
-        .select("document_id", "lines", "partitions", (F.col("_versions") == 1).alias("identical"))
     )

@@ -44,8 +44,17 @@ def test_redelivery(spark):
             ("c", "b", None, "Meals", "t", 2025, 1, 1),
             ("c", "b", None, "Fuel", "t", 2025, 1, 1),
             ("d", "b", None, None, "t", 2025, 1, 1),
+            ("e", "b", None, None, "t", 2025, 1, 1),
+            ("e", "b", None, None, "t", None, 1, 1),
+            ("f", "b", None, None, "t", None, 1, 1),
+            ("f", "b", {}, None, "t", None, 1, 1),
+            ("g", "b", None, None, "t", 2025, 1, 1),
+            ("g", None, None, "b", "t", 2025, 1, 1),
         ],
         LAKE_DDL,
     )
-    got = sorted(tuple(r) for r in audits.lake_redelivery_audit(lines).collect())
-    assert got == [("a", 2, 2, True), ("c", 3, 1, False)]
+    audit = audits.lake_redelivery_audit(lines)
+    got = sorted(tuple(r) for r in audit.collect())
+    assert got == [("a", 2, 2, True), ("c", 3, 1, False), ("e", 2, 1, True), ("f", 2, 0, False), ("g", 2, 1, False)]
+    plan = audit._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan  # each line goes into the shuffle at most once
