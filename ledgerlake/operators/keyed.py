document_write_history: summarise documents in blocks from 65,536 writes on

Symptom: A document with 100,428 of a million writes was sorted whole in one task.
Evidence: Documents were summarised in blocks only from 2^20 writes in their hash bucket on.
Fix: The limit is now 2^16 writes, so such a document is spread over tasks again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 283 -> 253 s, shuffle 0.88 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.63 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 785 -> 642 s, shuffle 5.37 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 3.76 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 268 -> 201 MB; with hot keys, at 1 GB of input CPU 258 -> 213 s, shuffle 0.77 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.55 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 168 -> 117 MB.

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Buckets that keys are counted in, and the rows from which the keys of one are summarised in blocks.
-BUCKETS, LARGE_BUCKET = 1 << 16, 1 << 20
+BUCKETS, LARGE_BUCKET = 1 << 16, 1 << 16
 WRITE_COLUMNS = ["document_id", "seq", "bucket", "entities", "category", "processed_at"]
 
 
